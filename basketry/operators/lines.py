@@ -13,13 +13,18 @@ LINE_KEY = ["invoice_no", "line_no"]
 def unique_lines(lines: DataFrame) -> DataFrame:
     """One row per (invoice_no, line_no).
 
-    Re-deliveries of a line agree in every column except ``ingested_at``, so
-    that column is dropped and any copy is kept.  The plan is a hash aggregate
-    on the line key with map-side partial aggregation; Catalyst prunes the
-    columns a query does not use before the shuffle.
+    Re-deliveries of a line carry the same values, but a copy may have lost
+    some of them (NULL).  Each column therefore takes the line's non-NULL
+    value (``max``, which is deterministic even if copies disagree), and
+    ``ingested_at`` the earliest landing.  The plan is one hash aggregate on
+    the line key with map-side partial aggregation, and Catalyst drops the
+    aggregates of columns a query does not use, so the scan stays pruned.
     """
-    cols = [c for c in lines.columns if c != "ingested_at"]
-    return lines.select(*cols).dropDuplicates(LINE_KEY)
+    others = [c for c in lines.columns if c not in LINE_KEY]
+    aggs = [
+        (F.min(c) if c == "ingested_at" else F.max(c)).alias(c) for c in others
+    ]
+    return lines.groupBy(*LINE_KEY).agg(*aggs)
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
