@@ -26,23 +26,23 @@ _POS_BITS = 33
 
 
 def _sorted_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order).withColumn("_ord_rid", F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)
-    return ordered.withColumn("_part", F.shiftright("_rid", _POS_BITS)).withColumn(
-        "_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1)
+    return ordered.withColumn("_ord_part", F.shiftright("_ord_rid", _POS_BITS)).withColumn(
+        "_ord_pos", F.col("_ord_rid").bitwiseAND((1 << _POS_BITS) - 1)
     )
 
 
 def _partition_offsets(ordered: DataFrame, value: Column | None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("_ord_n")]
     if value is not None:
-        aggs.append(F.sum(value).alias("_s"))
-    sizes = ordered.groupBy("_part").agg(*aggs)
+        aggs.append(F.sum(value).alias("_ord_s"))
+    sizes = ordered.groupBy("_ord_part").agg(*aggs)
     # One row per range partition: the running offsets are a tiny window.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_n_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_ord_n_before", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)))
     if value is not None:
-        sizes = sizes.withColumn("_s_before", F.sum("_s").over(before))
+        sizes = sizes.withColumn("_ord_s_before", F.sum("_ord_s").over(before))
     return sizes
 
 
@@ -53,11 +53,11 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
     to be deterministic.
     """
     ordered = _sorted_with_position(df, order)
-    offsets = _partition_offsets(ordered, None).select("_part", "_n_before")
-    out = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_n_before") + F.col("_pos") + 1).cast("long")
+    offsets = _partition_offsets(ordered, None).select("_ord_part", "_ord_n_before")
+    out = ordered.join(F.broadcast(offsets), "_ord_part").withColumn(
+        name, (F.col("_ord_n_before") + F.col("_ord_pos") + 1).cast("long")
     )
-    return out.drop("_rid", "_part", "_pos", "_n_before")
+    return out.drop("_ord_rid", "_ord_part", "_ord_pos", "_ord_n_before")
 
 
 def with_global_running_sum(
@@ -65,14 +65,14 @@ def with_global_running_sum(
 ) -> DataFrame:
     """Add the running sum of ``value`` over the whole table in ``order``, own row included."""
     ordered = _sorted_with_position(df, order)
-    offsets = _partition_offsets(ordered, F.col(value)).select("_part", "_s_before")
-    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = _partition_offsets(ordered, F.col(value)).select("_ord_part", "_ord_s_before")
+    within = Window.partitionBy("_ord_part").orderBy("_ord_pos").rowsBetween(Window.unboundedPreceding, 0)
     out = (
-        ordered.join(F.broadcast(offsets), "_part")
-        .withColumn("_s_within", F.sum(value).over(within))
-        .withColumn(name, F.coalesce(F.col("_s_before"), F.lit(0)) + F.col("_s_within"))
+        ordered.join(F.broadcast(offsets), "_ord_part")
+        .withColumn("_ord_s_within", F.sum(value).over(within))
+        .withColumn(name, F.coalesce(F.col("_ord_s_before"), F.lit(0)) + F.col("_ord_s_within"))
     )
-    return out.drop("_rid", "_part", "_pos", "_s_before", "_s_within")
+    return out.drop("_ord_rid", "_ord_part", "_ord_pos", "_ord_s_before", "_ord_s_within")
 
 
 def with_previous_in_order(

@@ -200,8 +200,8 @@ def holiday_lift(lines: DataFrame, holidays: DataFrame, window_days: int = 3, ba
         F.sum(F.when(~in_window, F.col("_n"))).alias("_bn"),
     )
     kept = sums.filter((F.col("_wn") > 0) & (F.col("_bn") > 0))
-    w_mean = F.col("_ws").cast("decimal(38,10)") / F.col("_wn")
-    b_mean = F.col("_bs").cast("decimal(38,10)") / F.col("_bn")
+    w_mean = F.col("_ws").cast("double") / F.col("_wn")
+    b_mean = F.col("_bs").cast("double") / F.col("_bn")
     lift = F.when(F.col("_bs") != 0, F.round(w_mean / b_mean, 4))
     return kept.select("holiday_date", "holiday_name", lift.cast("double").alias("lift"))
 
