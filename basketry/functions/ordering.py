@@ -75,6 +75,25 @@ def with_global_running_sum(
     return out.drop("_ord_rid", "_ord_part", "_ord_pos", "_ord_s_before", "_ord_s_within")
 
 
+def with_global_running_sums(
+    df: DataFrame, order: Sequence[Column], values: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Running sums of several columns over the whole table in ``order``, own row included."""
+    ordered = _sorted_with_position(df, order)
+    aggs = [F.count(F.lit(1)).alias("_ord_n")] + [F.sum(v).alias(f"_ord_s{i}") for i, v in enumerate(values)]
+    sizes = ordered.groupBy("_ord_part").agg(*aggs)
+    # One row per range partition: the running offsets are a tiny window.
+    before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_ord_part", *[F.coalesce(F.sum(f"_ord_s{i}").over(before), F.lit(0)).alias(f"_ord_b{i}") for i in range(len(values))]
+    )
+    within = Window.partitionBy("_ord_part").orderBy("_ord_pos").rowsBetween(Window.unboundedPreceding, 0)
+    out = ordered.join(F.broadcast(offsets), "_ord_part")
+    for i, (v, name) in enumerate(zip(values, names)):
+        out = out.withColumn(name, F.col(f"_ord_b{i}") + F.sum(v).over(within))
+    return out.drop("_ord_rid", "_ord_part", "_ord_pos", *[f"_ord_b{i}" for i in range(len(values))])
+
+
 def with_previous_in_order(
     df: DataFrame,
     keys: Sequence[str],
