@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -17,7 +19,8 @@ SEGMENT_FEATURES = [
 ZERO_FILL = ["category_breadth"]
 
 
-def fit_segments(matrix: DataFrame, k: int = 5, starts: int = 10, seed: int = 42, max_iter: int = 50):
+def fit_segments(matrix: DataFrame, k: int = 5, starts: int = 10, seed: int = 42, max_iter: int = 50,
+                 parallel_starts: int = 4):
     """Fit k-means (k = min(k, rows)) keeping the best of ``starts`` seeds by within-cluster cost.
 
     Returns (assignments with cluster_id, fitted model, scaling table).
@@ -28,11 +31,14 @@ def fit_segments(matrix: DataFrame, k: int = 5, starts: int = 10, seed: int = 42
     assembled = assembled.persist()
     n = assembled.count()
     k = max(1, min(k, n))
-    best: KMeansModel | None = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(assembled)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
+
+    def fit(i: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(assembled)
+
+    # The starts are independent Spark jobs over the cached features; run them concurrently.
+    with ThreadPoolExecutor(max_workers=min(parallel_starts, starts)) as pool:
+        models = list(pool.map(fit, range(starts)))
+    best = min(models, key=lambda m: (m.summary.trainingCost, models.index(m)))
     assigned = best.transform(assembled)
     return assigned, best, scaling
 

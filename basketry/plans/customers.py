@@ -9,6 +9,7 @@ from basketry.functions.frames import attach_scalars
 from basketry.operators import churn
 from basketry.operators import customers as ops
 from basketry.plans.inputs import LINES_SQL, lines, lines_with_amounts, table
+from basketry.sources.lake import cut_lineage
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -134,10 +135,13 @@ SELECT * FROM eng
 
 
 def customer_matrix_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The customer matrix, materialised once so that models iterating over it do not rebuild it."""
     amounts = lines_with_amounts(spark, root)
     scores = ops.rfm_scores(ops.rfm(amounts))
     current = ops.current_customers(table(spark, root, "crm_customers"))
-    return ops.customer_matrix(scores, ops.customer_behaviour(amounts), ops.frequency_trend(amounts), current)
+    return cut_lineage(
+        ops.customer_matrix(scores, ops.customer_behaviour(amounts), ops.frequency_trend(amounts), current)
+    )
 
 
 def customer_matrix(spark: SparkSession, root: str) -> DataFrame:

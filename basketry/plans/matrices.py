@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import demand, inventory, products
 from basketry.plans.customers import customer_matrix_frame
 from basketry.plans.inputs import lines_with_amounts, table
+from basketry.sources.lake import cut_lineage
 
 
 def product_matrix_frame(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def product_matrix_frame(spark: SparkSession, root: str, lines: DataFrame | None
     inv = inventory.inventory_features(table(spark, root, "stock_positions"), amounts, classes).select(
         "sku_id", "days_cover", "stockout_probability", "abc_class", "xyz_class"
     ).withColumnRenamed("sku_id", "stock_code")
-    return (
+    return cut_lineage(
         feats.join(price, "stock_code", "left")
         .join(sparse, "stock_code", "left")
         .join(inv, "stock_code", "left")

@@ -7,7 +7,7 @@ gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import season_of
@@ -106,3 +106,101 @@ def trend_observations(search: DataFrame) -> DataFrame:
     return valued.groupBy(F.col("week_start").alias("date"), "keyword").agg(
         F.round(F.min_by("interest", "batch"), 1).alias("relative_interest")
     )
+
+
+# Fields of one product in an open product-database page, as landed JSON text.
+CATALOGUE_PAGE_SCHEMA = (
+    "products array<struct<_id:string,code:string,product_name:string,brands:string,categories:string,"
+    "categories_tags:array<string>,ingredients_text:string,packaging:string,countries_tags:array<string>,"
+    "nutriscore_grade:string,ecoscore_grade:string,states_tags:array<string>,last_modified_t:bigint>>"
+)
+CATALOGUE_TEXT_FIELDS = ["product_name", "brands", "categories", "ingredients_text", "packaging", "nutriscore_grade"]
+
+
+def flatten_catalogue(pages: DataFrame, page_col: str = "page", payload_col: str = "payload") -> DataFrame:
+    """Twelve product fields per product id from product-database pages (a ``products`` array per page).
+
+    Absent text is ''; tag arrays become comma-joined text; a product without an
+    id gets a content digest as its id; the first occurrence (by page, then
+    position) of an id is kept.
+    """
+    parsed = pages.select(page_col, F.from_json(F.col(payload_col), CATALOGUE_PAGE_SCHEMA).alias("_p"))
+    items = parsed.select(page_col, F.posexplode("_p.products").alias("_pos", "p"))
+    digest = F.sha2(F.to_json(F.col("p")), 256)
+    pid = F.coalesce(F.col("p._id"), F.col("p.code"), digest)
+    text = {f: F.coalesce(F.col(f"p.{f}"), F.lit("")) for f in CATALOGUE_TEXT_FIELDS}
+    flat = items.select(
+        pid.alias("product_id"),
+        text["product_name"].alias("product_name"),
+        text["brands"].alias("brands"),
+        text["categories"].alias("categories"),
+        F.coalesce(F.array_join("p.categories_tags", ","), F.lit("")).alias("categories_tags"),
+        text["ingredients_text"].alias("ingredients_text"),
+        text["packaging"].alias("packaging"),
+        F.coalesce(F.array_join("p.countries_tags", ","), F.lit("")).alias("countries_tags"),
+        text["nutriscore_grade"].alias("nutriscore_grade"),
+        F.coalesce(F.col("p.ecoscore_grade"), F.lit("")).alias("eco_score_grade"),
+        F.coalesce(F.array_join("p.states_tags", ","), F.lit("")).alias("states_tags"),
+        F.col("p.last_modified_t").alias("last_modified_t"),
+        F.struct(F.col(page_col), F.col("_pos")).alias("_at"),
+    )
+    first = flat.groupBy("product_id").agg(F.min_by(F.struct(*[c for c in flat.columns if c not in ("product_id", "_at")]), "_at").alias("_r"))
+    return first.select("product_id", "_r.*")
+
+
+# One marketplace search page as landed JSON text.
+LISTING_PAGE_SCHEMA = (
+    "itemSummaries array<struct<itemId:string,title:string,price:struct<value:string,currency:string>,"
+    "seller:struct<username:string,feedbackScore:bigint>,condition:string,"
+    "categories:array<struct<categoryId:string,categoryName:string>>,itemLocation:struct<city:string,country:string>,"
+    "itemCreationDate:string,itemEndDate:string,bidCount:bigint,buyingOptions:array<string>,"
+    "shippingOptions:array<struct<shippingCost:struct<value:string,currency:string>>>>>"
+)
+
+
+def flatten_listings(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Marketplace listings: nested price, seller and city, first shipping option and category, fixed-price flag.
+
+    Absent numbers are 0; ``buy_it_now`` holds only when the buying options are exactly ["FIXED_PRICE"].
+    """
+    items = payloads.select(F.explode(F.from_json(F.col(payload_col), LISTING_PAGE_SCHEMA)["itemSummaries"]).alias("i"))
+    i = F.col("i")
+    return items.select(
+        i["itemId"].alias("listing_id"),
+        i["title"].alias("title"),
+        F.coalesce(i["price"]["value"].try_cast("double"), F.lit(0.0)).alias("price_gbp"),
+        F.coalesce(i["seller"]["feedbackScore"], F.lit(0)).alias("seller_feedback_score"),
+        i["condition"].alias("condition"),
+        F.get(i["categories"], 0)["categoryName"].alias("category"),
+        i["itemLocation"]["city"].alias("item_location"),
+        F.to_timestamp_ntz(i["itemCreationDate"]).alias("listing_date"),
+        F.to_timestamp_ntz(i["itemEndDate"]).alias("end_date"),
+        F.coalesce(i["bidCount"], F.lit(0)).alias("bids"),
+        F.coalesce(i["buyingOptions"] == F.array(F.lit("FIXED_PRICE")), F.lit(False)).alias("buy_it_now"),
+        F.coalesce(F.get(i["shippingOptions"], 0)["shippingCost"]["value"].try_cast("double"), F.lit(0.0)).alias(
+            "shipping_cost_gbp"),
+    )
+
+
+# Trade-statistics field names as published, and the names used downstream.
+TRADE_RENAMES = {
+    "MonthId": "period", "CommodityId": "hs_code", "FlowTypeId": "flow", "CountryId": "trade_partner_country",
+    "Value": "trade_value_gbp", "NetMass": "net_quantity_kg",
+}
+
+
+def conform_trade(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Monthly trade records from ``value`` arrays, renamed to period, commodity, flow, partner, value and mass.
+
+    Records that already carry ``period`` keep their names.
+    """
+    schema = "value array<map<string,string>>"
+    recs = payloads.select(F.explode(F.from_json(F.col(payload_col), schema)["value"]).alias("r"))
+    r = F.col("r")
+
+    def pick(published: str, conformed: str) -> Column:
+        return F.coalesce(r[conformed], r[published])
+
+    cols = {conformed: pick(published, conformed) for published, conformed in TRADE_RENAMES.items()}
+    numeric = {"trade_value_gbp", "net_quantity_kg"}
+    return recs.select(*[(c.try_cast("double") if name in numeric else c).alias(name) for name, c in cols.items()])
