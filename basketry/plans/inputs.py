@@ -22,7 +22,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_landed(spark, root, name)
 
 
-# DuckDB text shared by the reference SQL of the queries: one row per line
+# DuckDB text shared by the SQL statements of the queries: one row per line
 # and the decimal line amounts, named like the Spark columns.
 LINES_SQL = """
 l AS (SELECT invoice_no, line_no, max(stock_code) AS stock_code, max(description) AS description, max(quantity) AS quantity, max(invoice_date) AS invoice_date, max(unit_price_gbp) AS unit_price_gbp, max(customer_id) AS customer_id, max(country) AS country, max(channel) AS channel, max(category) AS category, max(brand) AS brand, max(is_promotional) AS is_promotional, max(discount_pct) AS discount_pct, max(gross_margin_pct) AS gross_margin_pct, max(is_return) AS is_return,

@@ -9,7 +9,6 @@ from basketry.operators import anomaly, churn, inventory, products, reports, seg
 from basketry.operators import customers as cust
 from basketry.operators import drift as drift_ops
 from basketry.operators.demand import sku_trends
-from basketry.operators.forecast import weekly_history
 from basketry.operators.lines import unique_lines, with_amounts
 from basketry.plans.customers import customer_matrix_frame
 from basketry.plans.forecasting import forecasts
@@ -228,7 +227,3 @@ def product_scorecard(spark: SparkSession, root: str) -> DataFrame:
             F.struct("order_quantity", "reorder_flag", "days_cover").alias("reorder"),
         ).alias("scorecard"),
     )
-
-
-def weekly_sku_history(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_history(lines(spark, root))
