@@ -84,8 +84,11 @@ def path_lengths(x: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int = 100, sample_size: int = 256,
-                     max_depth: int = 8, seed: int = 42) -> DataFrame:
-    """Anomaly score 2^(-E[h] / c(sample)) per row, min-max scaled to [0, 1] (0 when all equal)."""
+                     max_depth: int = 8, seed: int = 42, forest_path: str | None = None) -> DataFrame:
+    """Anomaly score 2^(-E[h] / c(sample)) per row, min-max scaled to [0, 1] (0 when all equal).
+
+    With ``forest_path`` the fitted trees (one row per tree) are written there.
+    """
     spark = df.sparkSession
     scaling = fit_scaling(df, columns)
     prepared = apply_scaling(df, scaling).select(key, *[F.col(f"z_{c}").alias(f"x{i}") for i, c in enumerate(columns)])
@@ -96,8 +99,9 @@ def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int
     keep = min(1.0, 8.0 * psi / n)
     tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
     prio = F.transform(tree_ids, lambda t: F.struct(t.alias("tree"), F.xxhash64(F.col(key), t, F.lit(seed)).alias("h")))
-    limit = F.lit(int(keep * 2**63) if keep < 1.0 else 2**63 - 1).cast("long")
-    pairs = prepared.select("*", F.explode(F.filter(prio, lambda p: F.abs(p["h"]) <= limit)).alias("_p")).select(
+    hash_range = 1 << 40
+    limit = F.lit(int(keep * hash_range)).cast("long")
+    pairs = prepared.select("*", F.explode(F.filter(prio, lambda p: F.pmod(p["h"], F.lit(hash_range)) < limit)).alias("_p")).select(
         "*", F.col("_p.tree").alias("tree"), F.col("_p.h").alias("_h")
     ).drop("_p")
     # One tree's candidates only: the ranking window per tree is bounded by the pre-filter.
@@ -111,6 +115,8 @@ def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int
         return pd.DataFrame([{"tree": t, **built}])
 
     forest_rows = sample.select("tree", *xcols).groupBy("tree").applyInPandas(grow, TREE_SCHEMA).collect()
+    if forest_path is not None:
+        spark.createDataFrame(forest_rows, TREE_SCHEMA).write.mode("overwrite").parquet(forest_path)
     forest = [
         {k: np.asarray(r[k], dtype=float if k == "threshold" else int) for k in ("feature", "threshold", "left", "right", "size")}
         for r in forest_rows

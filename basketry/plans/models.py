@@ -107,15 +107,17 @@ def inventory_feature_frame(spark: SparkSession, root: str, ls: DataFrame | None
     return inventory.inventory_features(table(spark, root, "stock_positions"), ls, products.abc_xyz_classes(ls))
 
 
-def anomaly_frame(spark: SparkSession, root: str, features: DataFrame) -> DataFrame:
+def anomaly_frame(spark: SparkSession, root: str, features: DataFrame, forest_path: str | None = None) -> DataFrame:
     costs = table(spark, root, "sku_costs")
     landed = inventory.landed_cost(costs).select("sku_id", "landed_cost_gbp", "gross_margin_gbp")
     inputs = features.join(costs.select("sku_id", "unit_cost_gbp"), "sku_id", "left").join(landed, "sku_id", "left")
-    return anomaly.isolation_scores(inputs, "sku_id", ANOMALY_COLUMNS)
+    return anomaly.isolation_scores(inputs, "sku_id", ANOMALY_COLUMNS, forest_path=forest_path)
 
 
 def inventory_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    return anomaly_frame(spark, root, inventory_feature_frame(spark, root))
+    """Anomaly score per stocked SKU; the fitted forest is persisted beside the run."""
+    forest = run_dir(spark, "inventory_anomaly") + "/forest"
+    return anomaly_frame(spark, root, inventory_feature_frame(spark, root), forest_path=forest)
 
 
 def score_frames(spark: SparkSession, root: str):
