@@ -14,7 +14,7 @@ from basketry.plans.customers import customer_matrix_frame
 from basketry.plans.forecasting import forecasts
 from basketry.plans.inputs import lines, table
 from basketry.plans.matrices import product_matrix_frame
-from basketry.sources.lake import run_dir
+from basketry.sources.lake import cut_lineage, run_dir
 
 ANOMALY_COLUMNS = [
     "stock_on_hand", "lead_time_days", "reorder_point", "demand_mean", "demand_std", "days_cover",
@@ -81,21 +81,16 @@ def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_drift(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Drift of churn scores: the model scores customers as of the cut-off (baseline run) and today."""
-    _, model = churn_model(spark, root)
-    all_lines = table(spark, root, "retail_lines")
-    early_lines = all_lines.filter(F.col("invoice_date") < F.to_timestamp_ntz(F.lit(cutoff)))
-
-    def scores_for(raw_lines: DataFrame) -> DataFrame:
-        amounts = with_amounts(unique_lines(raw_lines))
-        scores = cust.rfm_scores(cust.rfm(amounts))
-        current = cust.current_customers(table(spark, root, "crm_customers"))
-        matrix = cust.customer_matrix(scores, cust.customer_behaviour(amounts), cust.frequency_trend(amounts), current)
-        frame = churn_frame(spark, root, matrix)
-        return churn.score_with(model, frame)
-
-    base = scores_for(early_lines).withColumn("_side", F.lit(drift_ops.BASELINE))
-    cur = scores_for(all_lines).withColumn("_side", F.lit(drift_ops.CURRENT))
-    both = base.unionByName(cur)
+    current_frame = churn_frame(spark, root)
+    current_scores, model = churn.fit_churn(current_frame)
+    early_lines = table(spark, root, "retail_lines").filter(F.col("invoice_date") < F.to_timestamp_ntz(F.lit(cutoff)))
+    amounts = with_amounts(unique_lines(early_lines))
+    crm = cust.current_customers(table(spark, root, "crm_customers"))
+    early_matrix = cut_lineage(cust.customer_matrix(
+        cust.rfm_scores(cust.rfm(amounts)), cust.customer_behaviour(amounts), cust.frequency_trend(amounts), crm))
+    baseline_scores = churn.score_with(model, churn_frame(spark, root, early_matrix))
+    both = baseline_scores.withColumn("_side", F.lit(drift_ops.BASELINE)).unionByName(
+        current_scores.select(*baseline_scores.columns).withColumn("_side", F.lit(drift_ops.CURRENT)))
     longn = drift_ops.long_numeric(both, F.col("_side"), ["churn_probability"])
     return drift_ops.numeric_drift(longn)
 
