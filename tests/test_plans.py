@@ -26,3 +26,10 @@ def test_kpi_scan_is_pruned(spark, sf001):
 def test_relational_queries_stay_in_the_jvm(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_line_order_windows_are_chunked(spark, sf001):
+    plan = _plan(products.price_elasticity(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "stock_code" in line]
+    assert windows and all("_chunk" in w for w in windows if "lag(" in w), windows
+
