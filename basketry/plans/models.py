@@ -10,7 +10,7 @@ from basketry.operators import customers as cust
 from basketry.operators import drift as drift_ops
 from basketry.operators.demand import sku_trends
 from basketry.operators.lines import unique_lines, with_amounts
-from basketry.plans.customers import customer_matrix_frame
+from basketry.plans.customers import MATRIX_SQL, customer_matrix_frame
 from basketry.plans.forecasting import forecasts
 from basketry.plans.inputs import lines, table
 from basketry.plans.matrices import product_matrix_frame
@@ -156,6 +156,21 @@ def feature_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.feature_distribution(customer_matrix_frame(spark, root), DISTRIBUTION_FEATURES)
 
 
+def _distribution_sql(feature: str) -> str:
+    return f"""SELECT '{feature}' AS feature, COUNT(v) AS n, MIN(v) AS min, q[1] AS q1, q[2] AS median, q[3] AS q3, MAX(v) AS max,
+       MIN(v) FILTER (WHERE v >= q[1] - 1.5 * (q[3] - q[1])) AS lower_whisker,
+       MAX(v) FILTER (WHERE v <= q[3] + 1.5 * (q[3] - q[1])) AS upper_whisker,
+       CASE WHEN COUNT(v) = 0 THEN NULL ELSE COUNT(*) FILTER (WHERE v < q[1] - 1.5 * (q[3] - q[1]) OR v > q[3] + 1.5 * (q[3] - q[1])) END AS outliers
+FROM (SELECT CAST({feature} AS DOUBLE) AS v FROM mx WHERE {feature} IS NOT NULL),
+     (SELECT quantile_cont(CAST({feature} AS DOUBLE), [0.25, 0.5, 0.75]) AS q FROM mx WHERE {feature} IS NOT NULL)
+GROUP BY q"""
+
+
+FEATURE_DISTRIBUTION_SQL = f"""
+WITH {MATRIX_SQL}
+""" + "\nUNION ALL\n".join(_distribution_sql(f) for f in DISTRIBUTION_FEATURES)
+
+
 def model_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per model: forecast, segments, churn, inventory and trends."""
     ls = lines(spark, root)

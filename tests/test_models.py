@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.anomaly import isolation_scores
 from basketry.plans import customers, models
+from tests.oracle import assert_same, duck
 
 
 def test_segments_cover_every_customer(spark, sf001):
@@ -117,3 +118,7 @@ def test_actions_scorecard_and_prediction_drift(spark, sf001):
     assert card.filter(F.col("stock_code").isNull()).count() == 0
     drift = models.prediction_drift(spark, sf001).collect()
     assert len(drift) == 1 and drift[0].feature == "churn_probability"
+
+
+def test_feature_distribution_matches_sql(spark, sf001):
+    assert_same(models.feature_distribution(spark, sf001), duck(sf001), models.FEATURE_DISTRIBUTION_SQL, ["feature"])
