@@ -1,11 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-A fingerprint is mapped to the number of set bits in each of its sixteen
-four-bit segments. Two fingerprints that differ in k bits are at most k apart
+A fingerprint is mapped to the number of set bits in each of its segments of
+three bits. Two fingerprints that differ in k bits are at most k apart
 in that space under Manhattan distance, so this distance is a lower bound. The
 range join runs on the grid of whole numbers: two points at most 2 apart have a
 grid point at most 1 from both. Each fingerprint visits its own grid point and
-the 32 next to it; one that meets no other fingerprint has no partner and is
+the 42 next to it; one that meets no other fingerprint has no partner and is
 done.
 
 The rest are verified exactly, in the same way on the fingerprints themselves:
@@ -29,6 +29,8 @@ from basketry.llm.components import components
 from basketry.llm.tables import read_table, stored, without_ids
 
 SEED = 42
+#: Segments of three bits, the last one of four. Finer segments tell more fingerprints apart, for more grid points each.
+SEGMENTS = 21
 #: Shingles hashed at once; bounds the memory of one very long text.
 CHUNK = 1 << 16
 
@@ -65,9 +67,9 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
 
 
 def segment_counts(print_: Column) -> Column:
-    """Set bits of each four-bit segment, each count in its own four bits."""
-    lowest = [F.shiftrightunsigned(print_, i).bitwiseAND(0x1111111111111111) for i in range(4)]
-    return lowest[0] + lowest[1] + lowest[2] + lowest[3]
+    """Set bits of each segment, each count in its own three bits; the last segment also has the highest bit."""
+    lowest = [F.shiftrightunsigned(print_, i).bitwiseAND(sum(1 << 3 * k for k in range(SEGMENTS))) for i in range(3)]
+    return lowest[0] + lowest[1] + lowest[2] + F.shiftrightunsigned(print_, 63) * (1 << 3 * (SEGMENTS - 1))
 
 
 def _signed(x: int) -> int:
@@ -76,7 +78,7 @@ def _signed(x: int) -> int:
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most ``max_bits`` (1 or 2) bits apart."""
-    steps = [0] + [s << 4 * i for i in range(16) for s in (1, -1)]
+    steps = [0] + [s << 3 * i for i in range(SEGMENTS) for s in (1, -1)]
     flips = [0] + [_signed(1 << i) for i in range(64)]
     long_array = lambda xs: F.array(*[F.lit(x).cast("long") for x in xs])
     visits = prints.withColumn("at", segment_counts(F.col("print"))).select(
