@@ -13,13 +13,18 @@ the counts last. Where none fits exactly, the longest piece that fits is added
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,43 +32,65 @@ from basketry.llm.tables import broadcast_below, read_table, stored
 
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
-#: Words whose ids a task remembers; beyond this it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers; beyond this it starts afresh.
+REMEMBERED_WORDS = 700_000
+#: Documents whose ids are handed back together.
+STEP = 250
 END = b"\0\0\0\0"
-
-_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+#: All characters that Unicode counts as blanks; libraries differ in what they take the short form for.
+BLANK = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins what blanks separate.
+    """Token ids of whole texts by a byte-level tokenizer that folds case, splits by a pattern and merges within words.
 
-    The ids of each word are looked up once and remembered.
+    The texts are split by the tokenizer's own pattern, and the ids of each word
+    are looked up once and remembered. Texts with special tokens go to the
+    tokenizer as they are.
     """
 
     def __init__(self, model: str):
+        # Spark runs a task per core, so threads of the tokenizer would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
+        self.find = self.tokenizer.model.tokenize
+        pattern = json.loads(model)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(pattern.replace(r"\s", BLANK)).findall
+        self.split_ascii = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII).findall
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level models spell bytes that can't be printed as characters from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.spelling = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - shown))}
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as unsigned 32-bit little-endian numbers."""
-        words = _WORDS.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = list({word for word in words if word not in self.known})
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+        if any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if text.isascii():
+            words = self.split_ascii(text.lower())
+        else:  # Characters are folded one by one, so a sigma has one small form wherever it stands.
+            words = self.split(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            spelt = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.spelling)
+            self.known[word] = array("I", [token.id for token in self.find(spelt)]).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words that it has learned."""
+    return WordTokenizer(model)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity`` tokens.
 
-    ``tokenizer`` is the path of a tokenizer file whose words end at blanks.
+    ``tokenizer`` is the path of a tokenizer file of the kind that WordTokenizer takes.
     Returns doc_id, piece, start (tokens before the piece), length and ids
     (little-endian 32-bit). Id 0 ends every document, so a NULL or empty text
     is one piece of one token. Repeated rows are separate documents; other
@@ -74,11 +101,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(model)
-        for batch in batches:
+        words = word_tokenizer(model)
+        for batch in (b.slice(at, STEP) for b in batches for at in range(0, b.num_rows, STEP)):
             rows, pieces, ids = [], [], []
             for row, text in enumerate(batch.column(1)):
-                found = words.ids((text.as_py() or "").encode("utf-8", "replace").decode()) + END
+                found = words.ids(text.as_py() or "") + END
                 for piece, at in enumerate(range(0, len(found), 4 * capacity)):
                     rows.append(row)
                     pieces.append(piece)
