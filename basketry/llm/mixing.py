@@ -24,7 +24,7 @@ from basketry.functions.ordering import with_global_rank
 from basketry.llm.tables import WORD, broadcast_below, read_table, stored
 
 #: Documents that one task balances together.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 #: Smallest documents that a block hands on untouched, to even out the landing.
 RESERVE = 48
 #: A source's target, and so each document, is taken at most this often.
