@@ -21,8 +21,11 @@ def row_hash(*cols: str) -> Column:
     """Hex SHA-256 of all values of a row in column order.
 
     The values are encoded as JSON with NULL fields kept, so NULL and empty
-    text differ and nested values are covered.
+    text differ and nested values are covered; times keep their microseconds.
     """
-    return F.sha2(
-        F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256
-    )
+    options = {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), options), 256)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions.frames import attach_scalars
 from basketry.functions.ordering import with_global_rank, with_global_running_sum
 from basketry.operators.scaling import apply_scaling, fit_scaling
+from basketry.sources.lake import cut_lineage
 
 
 def classifier_metrics(scored: DataFrame, label: str, score: str, threshold: float = 0.5) -> DataFrame:
@@ -93,6 +94,10 @@ class ChurnModel:
     train_rows: int
 
 
+#: The slot that the encoder keeps in each categorical input for levels absent from training.
+UNSEEN = "(unseen)"
+
+
 def _prepare(frame: DataFrame, scaling: DataFrame, label: str) -> DataFrame:
     prepared = apply_scaling(frame, scaling)
     for c in CHURN_CATEGORICAL:
@@ -117,14 +122,14 @@ def fit_churn(frame: DataFrame, label: str = "churned"):
                             outputCols=[f"o_{c}" for c in CHURN_CATEGORICAL], dropLast=True, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in CHURN_NUMERIC] + [f"o_{c}" for c in CHURN_CATEGORICAL],
                                 outputCol="features")
-    train_rows = prepared.filter(~F.col("in_holdout")).persist()
+    train_rows = cut_lineage(prepared.filter(~F.col("in_holdout")))
     n_train = max(train_rows.count(), 1)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n_train, elasticNetParam=0.0,
                             standardization=False, maxIter=200)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train_rows)
     names = list(CHURN_NUMERIC)
     for i, c in enumerate(CHURN_CATEGORICAL):
-        names.extend(f"{c}={lab}" for lab in pipeline.stages[i].labels)
+        names.extend(f"{c}={lab}" for lab in [*pipeline.stages[i].labels, UNSEEN])
     model = ChurnModel(scaling, pipeline, names, n_train)
     return score_with(model, frame, label), model
 
@@ -137,7 +142,8 @@ def score_with(model: ChurnModel, frame: DataFrame, label: str = "churned") -> D
 
 
 def coefficients(model: ChurnModel) -> list[tuple[str, float]]:
-    return list(zip(model.names, [float(v) for v in model.pipeline.stages[-1].coefficients.toArray()]))
+    """Each input's name and coefficient; names and coefficients must match one to one."""
+    return list(zip(model.names, model.pipeline.stages[-1].coefficients.toArray().tolist(), strict=True))
 
 
 def churn_drivers(model: ChurnModel, spark, k: int = 15) -> DataFrame:
@@ -176,8 +182,8 @@ def customer_actions(model: ChurnModel, frame: DataFrame, segments: DataFrame, t
     """Segment, RFM scores, churn band, the top risk factors and their recommended actions per customer.
 
     A factor's weight is its coefficient times the customer's scaled value (1
-    for the customer's own category level); the largest positive weights rank
-    first.
+    for the customer's own category level); the largest weights rank first, so
+    every customer has ``top`` factors, though the last may not raise the risk.
     """
     coefs = dict(coefficients(model))
     prepared = _prepare(frame, model.scaling, "churned")
@@ -187,10 +193,7 @@ def customer_actions(model: ChurnModel, frame: DataFrame, segments: DataFrame, t
         lookup = F.create_map(*[x for k, v in level_coefs.items() for x in (F.lit(k), F.lit(v))]) if level_coefs else None
         w = F.coalesce(lookup[F.col(f"c_{c}")], F.lit(0.0)) if lookup is not None else F.lit(0.0)
         parts.append(F.struct(w.alias("w"), F.lit(c).alias("factor")))
-    ranked = F.filter(
-        F.sort_array(F.array(*[F.struct((-p["w"]).alias("k"), p["factor"].alias("factor")) for p in parts])),
-        lambda x: x["k"] < 0,
-    )
+    ranked = F.sort_array(F.array(*[F.struct((-p["w"]).alias("k"), p["factor"].alias("factor")) for p in parts]))
     factors = F.transform(F.slice(ranked, 1, top), lambda x: x["factor"])
     actions = F.create_map(*[x for k, v in ACTIONS.items() for x in (F.lit(k), F.lit(v))])
     scored = score_with(model, frame)

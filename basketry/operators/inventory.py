@@ -49,7 +49,11 @@ def landed_cost(costs: DataFrame) -> DataFrame:
         .withColumn("_duty", _r4(cost * rate.cast(_D)))
         .withColumn(
             "_freight",
-            _r4(F.least(F.lit(FREIGHT_CAP).cast(_D), F.lit(FREIGHT_BASE).cast(_D) + F.lit(FREIGHT_PER_GRAM).cast(_D) * F.col("weight_grams").cast(_D))),
+            # least() would take the cap for a missing weight.
+            F.when(
+                F.col("weight_grams").isNotNull(),
+                _r4(F.least(F.lit(FREIGHT_CAP).cast(_D), F.lit(FREIGHT_BASE).cast(_D) + F.lit(FREIGHT_PER_GRAM).cast(_D) * F.col("weight_grams").cast(_D))),
+            ),
         )
         .withColumn("_landed", _r4(cost + F.col("_duty") + F.col("_freight")))
         .withColumn("_amazon", _r4(F.lit(AMAZON_FEE).cast(_D) * price))

@@ -175,7 +175,8 @@ def duplicates_check(df: DataFrame, table: str, keys: Sequence[str]) -> DataFram
     return _rows(totals, [row])
 
 
-GTIN_PATTERN = r"^([0-9]{8}|[0-9]{12}|[0-9]{13})$"
+# \z is the very end of a text; $ would also match before a last line break.
+GTIN_PATTERN = r"^([0-9]{8}|[0-9]{12}|[0-9]{13})\z"
 
 
 def gtin_check(df: DataFrame, table: str, column: str = "barcode", warn_below: float = 0.05) -> DataFrame:

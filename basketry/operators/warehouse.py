@@ -60,10 +60,10 @@ def dim_calendar(spark: SparkSession, holidays: DataFrame, start: str = "2010-01
 # Sales channels: id, name, type, direct flag, active flag and fee percent.
 CHANNELS = [
     (1, "web", "online", True, True, 2.90),
-    (2, "amazon", "marketplace", False, True, 12.80),
-    (3, "ebay", "marketplace", False, True, 15.45),
+    (2, "amazon", "marketplace", False, True, 15.45),
+    (3, "ebay", "marketplace", False, True, 12.80),
     (4, "physical", "store", True, True, 0.0),
-    (5, "wholesale", "trade", False, False, 0.0),
+    (5, "wholesale", "trade", True, False, 0.0),
 ]
 
 

@@ -19,7 +19,7 @@ WITH c AS (SELECT *, CAST(unit_cost_gbp AS DECIMAL(20,6)) AS cost, CAST(unit_pri
                   CASE WHEN hs_code IN ('3303', '3304', '3305', '3307') THEN 0.067
                        WHEN hs_code IN ('2106', '3401') THEN 0.050 ELSE 0.0 END AS rate FROM sku_costs),
 d AS (SELECT *, ROUND(cost * CAST(rate AS DECIMAL(20,6)), 4) AS duty,
-             ROUND(LEAST(3.0, 0.50 + 0.004 * CAST(weight_grams AS DECIMAL(20,6))), 4) AS freight,
+             CASE WHEN weight_grams IS NOT NULL THEN ROUND(LEAST(3.0, 0.50 + 0.004 * CAST(weight_grams AS DECIMAL(20,6))), 4) END AS freight,
              ROUND(0.1545 * price, 4) AS amazon, ROUND(0.128 * price, 4) AS ebay,
              ROUND(0.029 * price + 0.30, 4) AS shopify FROM c),
 e AS (SELECT *, ROUND(cost + duty + freight, 4) AS landed FROM d),

@@ -15,8 +15,7 @@ from basketry.plans.inputs import table
 from basketry.plans.matrices import product_matrix_frame
 from basketry.sources import landing
 from basketry.sources.landed import LANDED_TABLES, read_lines, schema_of
-from basketry.sources.lake import run_dir
-from basketry.streaming.sinks import table_exists
+from basketry.sources.lake import path_exists, run_dir
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +197,7 @@ def save_feature_matrix(spark: SparkSession, df: DataFrame, store: str, name: st
 
 def load_feature_matrix(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Load a saved matrix; a name that was never saved raises instead of returning nothing."""
-    if not table_exists(spark, f"{store}/{name}/manifest"):
+    if not path_exists(spark, f"{store}/{name}/manifest"):
         raise KeyError(f"no feature matrix named {name!r} in {store}")
     return spark.read.parquet(f"{store}/{name}/data")
 

@@ -74,9 +74,9 @@ SELECT date, 'search_interest', keyword, ROUND(relative_interest, 4), CAST(NULL
 """
 
 
-def weather_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the weather months not yet landed into a fresh weather table and return its rows."""
-    target = run_dir(spark, "weather") + "/weather_daily"
+def weather_incremental_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the weather months not yet landed into the table at ``target``, by default a new one, and return its rows."""
+    target = target or run_dir(spark, "weather") + "/weather_daily"
     load_weather(spark, table(spark, root, "weather_payloads"), target)
     return read_weather(spark, target)
 

@@ -46,10 +46,11 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 # -- churn ------------------------------------------------------------------------
 
-def churn_frame(spark: SparkSession, root: str, matrix: DataFrame | None = None) -> DataFrame:
+def churn_frame(spark: SparkSession, root: str, matrix: DataFrame | None = None, sends: DataFrame | None = None) -> DataFrame:
     """Customer matrix with engagement rates and churn labels, split into train and holdout."""
     matrix = matrix if matrix is not None else customer_matrix_frame(spark, root)
-    engagement = cust.campaign_engagement(table(spark, root, "campaign_sends")).drop("campaigns")
+    sends = sends if sends is not None else table(spark, root, "campaign_sends")
+    engagement = cust.campaign_engagement(sends).drop("campaigns")
     labels = cust.churn_labels(matrix)
     frame = matrix.join(engagement, "customer_id", "left").join(labels, "customer_id")
     return churn.holdout_split(frame)
@@ -80,15 +81,20 @@ def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_drift(spark: SparkSession, root: str, cutoff: str = "2024-01-01") -> DataFrame:
-    """Drift of churn scores: the model scores customers as of the cut-off (baseline run) and today."""
+    """Drift of churn scores: the model scores customers as of the cut-off (baseline run) and today.
+
+    The baseline run knows only order lines, CRM versions and campaign sends from before the cut-off.
+    """
+    before = F.to_timestamp_ntz(F.lit(cutoff))
     current_frame = churn_frame(spark, root)
     current_scores, model = churn.fit_churn(current_frame)
-    early_lines = table(spark, root, "retail_lines").filter(F.col("invoice_date") < F.to_timestamp_ntz(F.lit(cutoff)))
+    early_lines = table(spark, root, "retail_lines").filter(F.col("invoice_date") < before)
     amounts = with_amounts(unique_lines(early_lines))
-    crm = cust.current_customers(table(spark, root, "crm_customers"))
+    crm = cust.current_customers(table(spark, root, "crm_customers").filter(F.col("updated_at") < before))
+    early_sends = table(spark, root, "campaign_sends").filter(F.col("sent_date") < before)
     early_matrix = cut_lineage(cust.customer_matrix(
         cust.rfm_scores(cust.rfm(amounts)), cust.customer_behaviour(amounts), cust.frequency_trend(amounts), crm))
-    baseline_scores = churn.score_with(model, churn_frame(spark, root, early_matrix))
+    baseline_scores = churn.score_with(model, churn_frame(spark, root, early_matrix, early_sends))
     both = baseline_scores.withColumn("_side", F.lit(drift_ops.BASELINE)).unionByName(
         current_scores.select(*baseline_scores.columns).withColumn("_side", F.lit(drift_ops.CURRENT)))
     longn = drift_ops.long_numeric(both, F.col("_side"), ["churn_probability"])

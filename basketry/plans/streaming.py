@@ -1,4 +1,8 @@
-"""Streaming queries: each runs its stream over the landed table until caught up and returns the result table."""
+"""Streaming queries: each runs its stream over the landed table until caught up and returns the result table.
+
+``target`` and ``checkpoint`` are new folders by default. A scheduled job passes
+the same two each time, and so takes up where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +12,25 @@ from basketry.sources.lake import run_dir, stream_checkpoint
 from basketry.streaming import streams
 
 
-def retail_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    target = run_dir(spark, "stream_lines")
-    streams.ingest_lines(spark, root, target, stream_checkpoint(spark, "lines"), glob="retail_lines.parquet")
+def retail_lines_stream_ingest(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    target = target or run_dir(spark, "stream_lines")
+    streams.ingest_lines(spark, root, target, checkpoint or stream_checkpoint(spark, "lines"))
     return streams.read_ingested_lines(spark, target)
 
 
-def streaming_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
-    target = run_dir(spark, "stream_revenue")
-    streams.ingest_lines(spark, root, target, stream_checkpoint(spark, "revenue"), glob="retail_lines.parquet",
-                         with_daily=True)
+def streaming_revenue_by_day(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    target = target or run_dir(spark, "stream_revenue")
+    streams.ingest_lines(spark, root, target, checkpoint or stream_checkpoint(spark, "revenue"), with_daily=True)
     return streams.read_daily(spark, target)
 
 
-def streaming_failed_run_alerts(spark: SparkSession, root: str) -> DataFrame:
-    target = run_dir(spark, "stream_alerts") + "/alerts"
-    streams.stream_alerts(spark, root, target, stream_checkpoint(spark, "alerts"), glob="run_log.parquet")
+def streaming_failed_run_alerts(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    target = target or run_dir(spark, "stream_alerts") + "/alerts"
+    streams.stream_alerts(spark, root, target, checkpoint or stream_checkpoint(spark, "alerts"))
     return spark.read.parquet(target)
 
 
-def crm_change_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    target = run_dir(spark, "stream_crm") + "/current"
-    streams.stream_crm(spark, root, target, stream_checkpoint(spark, "crm"), glob="crm_customers.parquet")
+def crm_change_stream_upsert(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    target = target or run_dir(spark, "stream_crm") + "/current"
+    streams.stream_crm(spark, root, target, checkpoint or stream_checkpoint(spark, "crm"))
     return streams.read_customer_dimension(spark, target)

@@ -63,10 +63,10 @@ def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, exist
     return spark.read.parquet(target)
 
 
-def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the CRM's current rows into a customer dimension table and return it."""
+def dim_customer(spark: SparkSession, root: str, existing: str | None = None) -> DataFrame:
+    """Merge the CRM's current rows into the customer dimension stored at ``existing`` and return the new version."""
     path = run_dir(spark, "silver") + "/dim_customer"
-    return merge_customers(spark, customer_rows(spark, root), path)
+    return merge_customers(spark, customer_rows(spark, root), path, existing)
 
 
 DIM_CUSTOMER_SQL = """
@@ -83,8 +83,14 @@ FROM cur
 """
 
 
-def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return ops.dim_product(table(spark, root, "catalogue_products"), table(spark, root, "retail_lines"))
+def dim_product(spark: SparkSession, root: str, existing: str | None = None) -> DataFrame:
+    """Merge the catalogue's current products into the dimension stored at ``existing`` and return the new version."""
+    incoming = ops.dim_product(table(spark, root, "catalogue_products"), table(spark, root, "retail_lines"))
+    current = spark.read.parquet(existing) if existing else None
+    compare = [c for c in incoming.columns if c != "product_id"]
+    path = run_dir(spark, "silver") + "/dim_product"
+    ops.merge_dimension(current, incoming, "product_id", compare).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 DIM_PRODUCT_SQL = """

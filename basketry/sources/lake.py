@@ -41,6 +41,21 @@ def lake_root(spark: SparkSession) -> str:
     return (root or f"{_warehouse(spark)}/basketry").rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{lake_root(spark)}/{label}/run-{uuid.uuid4().hex}"

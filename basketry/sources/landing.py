@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import row_hash
+from basketry.sources.lake import path_exists
 from basketry.sources.landed import LANDED_TABLES, read_landed
 from basketry.sources.payloads import flatten_weather, latest_weather_fetch
 
@@ -95,10 +96,9 @@ WEATHER_DAY_SCHEMA = (
 
 def landed_partitions(spark: SparkSession, target: str) -> DataFrame | None:
     """(location, month) pairs already written under ``target``, or None before the first load."""
-    try:
-        return spark.read.schema(WEATHER_DAY_SCHEMA).parquet(target).select("location", "month").distinct()
-    except Exception:
+    if not path_exists(spark, target):
         return None
+    return spark.read.schema(WEATHER_DAY_SCHEMA).parquet(target).select("location", "month").distinct()
 
 
 def missing_months(payloads: DataFrame, landed: DataFrame | None) -> DataFrame:

@@ -34,12 +34,13 @@ def scan_ndjson(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 
 
 def scan_directory(spark: SparkSession, folder: str, schema: str | StructType, pattern: str = "*.json") -> DataFrame:
-    """Every matching file of a folder as one table; unreadable files are skipped."""
+    """Every matching file of a folder as one table; unreadable files, and lines that aren't JSON, are skipped."""
     return (
         spark.read.schema(schema)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .option("ignoreCorruptFiles", "true")
+        .option("mode", "DROPMALFORMED")
         .json(folder)
     )
 

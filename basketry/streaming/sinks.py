@@ -1,29 +1,38 @@
 """Idempotent keyed sinks for micro-batches.
 
-A micro-batch is merged into a partitioned Parquet table by rewriting only
-the partitions it touches: the touched partitions are read, combined with the
-batch, reduced to one row per key and written back with dynamic partition
-overwrite.  The merged rows are first materialised in the checkpoint folder,
-so the write never reads the files it replaces.  Re-running a batch (after a
-restart from the stream checkpoint) yields the same table, which is what makes
-the streams exactly-once without keeping every key in a state store.
+A table is partitioned, and every micro-batch adds a version: the partitions it
+touches, read from the versions before it, combined with the batch, reduced to
+one row per key and written whole to the batch's own folder. The newest version
+of each partition is the current one. Nothing is replaced in place, so a crash
+at any point loses nothing: the replayed batch starts from the same earlier
+versions and writes its own folder again. This makes the streams exactly-once
+without keeping every key in a state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.lake import cut_lineage
+from basketry.sources.lake import path_exists
 
+VERSION = "_version"
 
-def table_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+
+def read_current(spark: SparkSession, path: str, partition_cols: Sequence[str], before: int | None = None) -> DataFrame:
+    """The newest version of each partition, of those written before batch ``before`` if it is given."""
+    versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where(F.col(VERSION) < before)
+    newest = versions.groupBy(*partition_cols).agg(F.max(VERSION).alias(VERSION))
+    return versions.join(newest, [*partition_cols, VERSION], "left_semi").drop(VERSION)
+
+
+def write_version(rows: DataFrame, path: str, partition_cols: Sequence[str], version: int) -> None:
+    """Write whole partitions as the version of one batch; a replay writes the same folder again."""
+    rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{path}/{VERSION}={version}")
 
 
 def merge_into(
@@ -31,36 +40,22 @@ def merge_into(
     path: str,
     partition_cols: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
+    version: int,
 ) -> DataFrame:
-    """Merge ``batch`` into the table at ``path``, rewriting only the partitions it touches.
+    """Merge ``batch`` into the table at ``path``, writing only the partitions it touches.
 
-    Returns the merged rows of the touched partitions (materialised).
+    Returns the merged rows of the touched partitions, read back from their new version.
     """
     spark = batch.sparkSession
     parts = list(partition_cols)
-    touched = batch.select(*parts).distinct()
     combined = batch
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).join(F.broadcast(touched), parts, "left_semi")
-        combined = existing.unionByName(batch.select(*existing.columns))
-    merged = cut_lineage(reduce(combined))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
-    return merged
-
-
-def overwrite_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``rows``."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    if version and path_exists(spark, path):
+        touched = batch.select(*parts).distinct()
+        existing = read_current(spark, path, parts, before=version)
+        combined = existing.join(touched, parts, "left_semi").select(*batch.columns).unionByName(batch)
+    write_version(reduce(combined), path, parts, version)
+    merged = f"{path}/{VERSION}={version}"
+    return spark.read.schema(batch.schema).parquet(merged)
 
 
 def keep_first(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:

@@ -29,20 +29,35 @@ from basketry.operators.customers import customer_dimension
 from basketry.operators.lines import LINE_KEY, unique_lines, with_amounts
 from basketry.operators.runs import failed_run_alerts
 from basketry.sources.landed import SCHEMAS, schema_of
-from basketry.streaming.sinks import keep_last, merge_into, overwrite_partitions, table_exists
+from basketry.sources.lake import is_folder, path_exists
+from basketry.streaming.sinks import keep_last, merge_into, read_current, write_version
 
 BUCKETS = 8
+#: Bytes of landed files that a micro-batch takes.
+BATCH_BYTES = 16 << 30
 
 
 def _bucket(*keys: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of one landed table in ``folder``."""
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over the Parquet files of one landed table.
+
+    The table may be a file or a folder of part files named ``<table>.parquet``
+    in ``folder``, or all files of ``folder``. A batch takes so many files, or
+    else files of about ``BATCH_BYTES`` together.
+    """
+    reader = spark.readStream.schema(schema_of(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    own = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, own):
+        return reader.parquet(own)
+    if path_exists(spark, own):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(folder)
 
 
@@ -76,9 +91,9 @@ def line_batch_handler(bronze: str, lines_table: str, daily_table: str | None =
             "overwrite"
         ).parquet(f"{bronze}/batch_id={batch_id}")
         keyed = batch.withColumn("_month", F.date_format("invoice_date", "yyyy-MM")).withColumn("_bucket", _bucket(*LINE_KEY))
-        merged = merge_into(keyed, lines_table, ["_month", "_bucket"], unique_lines)
+        merged = merge_into(keyed, lines_table, ["_month", "_bucket"], unique_lines, batch_id)
         if daily_table is not None:
-            overwrite_partitions(revenue_partials(merged), daily_table, ["_month", "_bucket"])
+            write_version(revenue_partials(merged), daily_table, ["_month", "_bucket"], batch_id)
 
     return handle
 
@@ -93,20 +108,20 @@ def revenue_partials(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(spark: SparkSession, source: str, target: str, checkpoint: str, glob: str | None = None,
-                 files_per_batch: int = 1, with_daily: bool = False) -> None:
+def ingest_lines(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None,
+                 with_daily: bool = False) -> None:
     """Run the order-line stream from ``source`` into tables under ``target`` until caught up."""
     handler = line_batch_handler(f"{target}/bronze", f"{target}/lines", f"{target}/daily" if with_daily else None)
-    run_until_caught_up(file_stream(spark, source, "retail_lines", glob, files_per_batch), handler, checkpoint)
+    run_until_caught_up(file_stream(spark, source, "retail_lines", files_per_batch), handler, checkpoint)
 
 
 def read_ingested_lines(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/lines").select(*LINE_COLUMNS)
+    return read_current(spark, f"{target}/lines", ["_month", "_bucket"]).select(*LINE_COLUMNS)
 
 
 def read_daily(spark: SparkSession, target: str) -> DataFrame:
     """Running revenue per invoice day and channel: the sum of the stored partials."""
-    partials = spark.read.parquet(f"{target}/daily")
+    partials = read_current(spark, f"{target}/daily", ["_month", "_bucket"])
     return partials.groupBy("invoice_day", "channel").agg(
         F.sum("net_revenue").cast(SUM).cast("double").alias("net_revenue_gbp"),
         F.sum("units").cast("long").alias("units"),
@@ -120,7 +135,7 @@ def alert_batch_handler(alerts_table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = failed_run_alerts(batch).dropDuplicates(["run_id"])
-        if table_exists(spark, alerts_table):
+        if path_exists(spark, alerts_table):
             seen = spark.read.parquet(alerts_table).select("run_id")
             new = new.join(seen, "run_id", "left_anti")
         new.write.mode("append").parquet(alerts_table)
@@ -128,9 +143,8 @@ def alert_batch_handler(alerts_table: str):
     return handle
 
 
-def stream_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, glob: str | None = None,
-                  files_per_batch: int = 1) -> None:
-    run_until_caught_up(file_stream(spark, source, "run_log", glob, files_per_batch), alert_batch_handler(target), checkpoint)
+def stream_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    run_until_caught_up(file_stream(spark, source, "run_log", files_per_batch), alert_batch_handler(target), checkpoint)
 
 
 # -- CRM change log --------------------------------------------------------------
@@ -138,16 +152,15 @@ def stream_alerts(spark: SparkSession, source: str, target: str, checkpoint: str
 def crm_batch_handler(current_table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("_bucket", _bucket("customer_id"))
-        merge_into(keyed, current_table, ["_bucket"], keep_last(["customer_id"], "updated_at"))
+        merge_into(keyed, current_table, ["_bucket"], keep_last(["customer_id"], "updated_at"), batch_id)
 
     return handle
 
 
-def stream_crm(spark: SparkSession, source: str, target: str, checkpoint: str, glob: str | None = None,
-               files_per_batch: int = 1) -> None:
-    run_until_caught_up(file_stream(spark, source, "crm_customers", glob, files_per_batch), crm_batch_handler(target), checkpoint)
+def stream_crm(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    run_until_caught_up(file_stream(spark, source, "crm_customers", files_per_batch), crm_batch_handler(target), checkpoint)
 
 
 def read_customer_dimension(spark: SparkSession, target: str) -> DataFrame:
-    current = spark.read.parquet(target).drop("_bucket")
+    current = read_current(spark, target, ["_bucket"]).drop("_bucket")
     return customer_dimension(current)

@@ -43,11 +43,11 @@ def test_line_ingest_resumes_without_loss_or_repeats(spark, odd):
         os.rename(n, os.path.join(staged, os.path.basename(n)))
     target = tempfile.mkdtemp(prefix="stream-")
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
-    streams.ingest_lines(spark, folder, target, ckpt, with_daily=True)
+    streams.ingest_lines(spark, folder, target, ckpt, files_per_batch=1, with_daily=True)
     for n in hidden:
         os.rename(os.path.join(staged, os.path.basename(n)), n)
-    streams.ingest_lines(spark, folder, target, ckpt, with_daily=True)
-    streams.ingest_lines(spark, folder, target, ckpt, with_daily=True)
+    streams.ingest_lines(spark, folder, target, ckpt, files_per_batch=1, with_daily=True)
+    streams.ingest_lines(spark, folder, target, ckpt, files_per_batch=1, with_daily=True)
     got = streams.read_ingested_lines(spark, target)
     want = unique_lines(read_landed(spark, odd, "retail_lines")).select(*got.columns)
     assert _rows(got, ["invoice_no", "line_no"]) == _rows(want, ["invoice_no", "line_no"])
@@ -68,7 +68,7 @@ def test_stream_queries_match_batch(spark, sf001):
 def test_crm_upsert_any_order(spark, odd):
     folder, _ = _split_landing(os.path.join(odd, "crm_customers.parquet"), "crm_customers", "updated_at", 3, shuffle=True)
     target = tempfile.mkdtemp(prefix="crm-") + "/current"
-    streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"))
+    streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"), files_per_batch=1)
     got = streams.read_customer_dimension(spark, target).drop("valid_from")
     want = cust.customer_dimension(cust.current_customers(read_landed(spark, odd, "crm_customers"))).drop("valid_from")
     assert _rows(got, ["customer_key"]) == _rows(want.select(*got.columns), ["customer_key"])
