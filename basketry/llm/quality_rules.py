@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import WORD, read_table
+from basketry.llm.tables import WORD, read_table, stored
 
 BLANK = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
@@ -93,14 +93,15 @@ def measure(docs: DataFrame) -> DataFrame:
 def ledger(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the measurements and ``failed``, a bit for each rule that it fails.
 
-    NULL and empty texts have no words and fail the length rule. Repeated rows
-    are measured alike and other columns are ignored.
+    The ledger is written to shared storage, so whatever is asked of it later
+    reads no text. NULL and empty texts have no words and fail the length rule.
+    Repeated rows are measured alike and other columns are ignored.
     """
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed", failed.cast("long"))
+    return stored(measure(docs).withColumn("failed", failed.cast("long")), "rule-ledger")
 
 
 def apply_policy(rows: DataFrame, policy: str) -> DataFrame:

@@ -27,7 +27,8 @@ def test_plan_places_every_piece_once():
             for k in range(n):
                 total[sequence + k // each] += length
         assert ranks == counts and all(size <= capacity for size in total.values())
-        assert len(total) <= -(-sum(lengths) // capacity) * 1.34 + 1
+        # No two sequences would fit into one.
+        assert len(total) < 2 or sum(sorted(total.values())[:2]) > capacity
 
 
 def test_sequences_round_trip(odd_docs, no_docs):
