@@ -175,8 +175,10 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     )
 
 
-def drop_unidentified(docs: DataFrame, network: Network | None, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is known with at least ``min_score``, with all their columns.
+def drop_unidentified(docs: DataFrame, network: Network | None, min_score: float = 0.0) -> DataFrame:
+    """The documents whose language can be told with at least ``min_score``, with all their columns.
+
+    By default only undetermined texts go: a good text in two languages has a low score too.
 
     Rows without doc_id can't be told apart by id and all stay.
     """
