@@ -40,3 +40,17 @@ def conform_lines(df: DataFrame) -> DataFrame:
     if "invoice_date" in out.columns and dict(out.dtypes)["invoice_date"] == "string":
         out = out.withColumn("invoice_date", F.try_to_timestamp(F.col("invoice_date")).cast("timestamp_ntz"))
     return out
+
+
+# Columns that features and models expect, each a copy of another one.
+COPIES = {"sku": "stock_code", "category_l1": "category", "invoice_id": "invoice_no"}
+
+
+def conform_columns(df: DataFrame) -> DataFrame:
+    """The same rows with ``stock_code`` for ``sku_id``, and the copies that are missing added at the end."""
+    if "sku_id" in df.columns and "stock_code" not in df.columns:
+        df = df.withColumnRenamed("sku_id", "stock_code")
+    for new, old in COPIES.items():
+        if old in df.columns and new not in df.columns:
+            df = df.withColumn(new, F.col(old))
+    return df

@@ -75,9 +75,31 @@ SCHEMAS: dict[str, str] = {
 
 LANDED_TABLES = tuple(SCHEMAS)
 
+# Payloads kept as they were fetched; jobs flatten them before anything else reads them.
+PAYLOAD_SCHEMAS: dict[str, str] = {
+    "product_pages": (
+        "page_id bigint, fetched_at timestamp_ntz, products array<struct<_id:string,product_name:string,brands:string,"
+        "categories:string,categories_tags:string,ingredients_text:string,packaging:string,countries_tags:string,"
+        "nutriscore_grade:string,eco_score_grade:string,states_tags:string,last_modified_t:bigint>>"
+    ),
+    "listing_pages": (
+        "page_id bigint, search_text string, fetched_at timestamp_ntz, item_summaries array<struct<itemId:string,"
+        "title:string,price:struct<value:string,currency:string>,seller:struct<username:string,feedbackScore:bigint>,"
+        "condition:string,categories:array<struct<categoryId:string,categoryName:string>>,"
+        "itemLocation:struct<city:string,country:string>,itemCreationDate:string,itemEndDate:string,bidCount:bigint,"
+        "buyingOptions:array<string>,shippingOptions:array<struct<shippingCost:struct<value:string,currency:string>>>>>"
+    ),
+    "landed_documents": "file_name string, source_system string, landed_at timestamp_ntz, body string",
+    "statistics_payloads": (
+        "source string, month_id bigint, fetched_at timestamp_ntz, observations array<struct<dimensions:struct<"
+        "time:struct<id:string,label:string>,category:struct<id:string,label:string>>,observation:string>>, "
+        "value array<struct<MonthId:bigint,FlowTypeId:bigint,CommodityId:bigint,CountryId:bigint,Value:double,NetMass:double>>"
+    ),
+}
+
 
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL(SCHEMAS.get(name) or PAYLOAD_SCHEMAS[name])
 
 
 def table_path(root: str, name: str) -> str:

@@ -68,6 +68,11 @@ def current_catalogue(catalogue: DataFrame) -> DataFrame:
     return first_per_key(catalogue, ["product_id"], "updated_at")
 
 
+def variant_price(price: Column) -> Column:
+    """A variant's price as a number: 0 where it is missing, NULL where it isn't a number."""
+    return F.coalesce(price.try_cast("double"), F.when(price.isNull(), F.lit(0.0)))
+
+
 def flatten_variants(catalogue: DataFrame) -> DataFrame:
     """One row per variant of each product's current catalogue version."""
     current = current_catalogue(catalogue)
@@ -86,9 +91,7 @@ def flatten_variants(catalogue: DataFrame) -> DataFrame:
         "created_at",
         "updated_at",
         F.col("v.sku").alias("sku"),
-        F.coalesce(F.col("v.price").try_cast("double"), F.when(F.col("v.price").isNull(), F.lit(0.0))).alias(
-            "price_gbp"
-        ),
+        variant_price(F.col("v.price")).alias("price_gbp"),
         compare.try_cast("double").alias("compare_at_price_gbp"),
         F.col("v.inventory_quantity").alias("inventory_quantity"),
         F.col("v.grams").alias("weight_g"),
@@ -108,62 +111,37 @@ def trend_observations(search: DataFrame) -> DataFrame:
     )
 
 
-# Fields of one product in an open product-database page, as landed JSON text.
-CATALOGUE_PAGE_SCHEMA = (
-    "products array<struct<_id:string,code:string,product_name:string,brands:string,categories:string,"
-    "categories_tags:array<string>,ingredients_text:string,packaging:string,countries_tags:array<string>,"
-    "nutriscore_grade:string,ecoscore_grade:string,states_tags:array<string>,last_modified_t:bigint>>"
-)
-CATALOGUE_TEXT_FIELDS = ["product_name", "brands", "categories", "ingredients_text", "packaging", "nutriscore_grade"]
+CATALOGUE_FIELDS = [
+    "product_name", "brands", "categories", "categories_tags", "ingredients_text", "packaging", "countries_tags",
+    "nutriscore_grade", "eco_score_grade", "states_tags",
+]
 
 
-def flatten_catalogue(pages: DataFrame, page_col: str = "page", payload_col: str = "payload") -> DataFrame:
+def flatten_catalogue(pages: DataFrame) -> DataFrame:
     """Twelve product fields per product id from product-database pages (a ``products`` array per page).
 
-    Absent text is ''; tag arrays become comma-joined text; a product without an
-    id gets a content digest as its id; the first occurrence (by page, then
-    position) of an id is kept.
+    Absent text is ''; a product without an id gets a content digest as its id;
+    the first occurrence (by page, then position) of an id is kept.
     """
-    parsed = pages.select(page_col, F.from_json(F.col(payload_col), CATALOGUE_PAGE_SCHEMA).alias("_p"))
-    items = parsed.select(page_col, F.posexplode("_p.products").alias("_pos", "p"))
-    digest = F.sha2(F.to_json(F.col("p")), 256)
-    pid = F.coalesce(F.col("p._id"), F.col("p.code"), digest)
-    text = {f: F.coalesce(F.col(f"p.{f}"), F.lit("")) for f in CATALOGUE_TEXT_FIELDS}
+    items = pages.select("page_id", F.posexplode("products").alias("_pos", "p")).where("p IS NOT NULL")
     flat = items.select(
-        pid.alias("product_id"),
-        text["product_name"].alias("product_name"),
-        text["brands"].alias("brands"),
-        text["categories"].alias("categories"),
-        F.coalesce(F.array_join("p.categories_tags", ","), F.lit("")).alias("categories_tags"),
-        text["ingredients_text"].alias("ingredients_text"),
-        text["packaging"].alias("packaging"),
-        F.coalesce(F.array_join("p.countries_tags", ","), F.lit("")).alias("countries_tags"),
-        text["nutriscore_grade"].alias("nutriscore_grade"),
-        F.coalesce(F.col("p.ecoscore_grade"), F.lit("")).alias("eco_score_grade"),
-        F.coalesce(F.array_join("p.states_tags", ","), F.lit("")).alias("states_tags"),
-        F.col("p.last_modified_t").alias("last_modified_t"),
-        F.struct(F.col(page_col), F.col("_pos")).alias("_at"),
+        F.coalesce(F.nullif(F.col("p._id"), F.lit("")), F.sha2(F.to_json("p"), 256)).alias("product_id"),
+        F.struct(
+            *[F.coalesce(F.col(f"p.{name}"), F.lit("")).alias(name) for name in CATALOGUE_FIELDS],
+            F.col("p.last_modified_t").alias("last_modified_t"),
+        ).alias("_fields"),
+        F.struct("page_id", "_pos").alias("_at"),
     )
-    first = flat.groupBy("product_id").agg(F.min_by(F.struct(*[c for c in flat.columns if c not in ("product_id", "_at")]), "_at").alias("_r"))
-    return first.select("product_id", "_r.*")
-
+    return flat.groupBy("product_id").agg(F.min_by("_fields", "_at").alias("_first")).select("product_id", "_first.*")
 
-# One marketplace search page as landed JSON text.
-LISTING_PAGE_SCHEMA = (
-    "itemSummaries array<struct<itemId:string,title:string,price:struct<value:string,currency:string>,"
-    "seller:struct<username:string,feedbackScore:bigint>,condition:string,"
-    "categories:array<struct<categoryId:string,categoryName:string>>,itemLocation:struct<city:string,country:string>,"
-    "itemCreationDate:string,itemEndDate:string,bidCount:bigint,buyingOptions:array<string>,"
-    "shippingOptions:array<struct<shippingCost:struct<value:string,currency:string>>>>>"
-)
 
-
-def flatten_listings(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+def flatten_listings(pages: DataFrame) -> DataFrame:
     """Marketplace listings: nested price, seller and city, first shipping option and category, fixed-price flag.
 
+    One row per listing on a page, so a listing that two searches found has two.
     Absent numbers are 0; ``buy_it_now`` holds only when the buying options are exactly ["FIXED_PRICE"].
     """
-    items = payloads.select(F.explode(F.from_json(F.col(payload_col), LISTING_PAGE_SCHEMA)["itemSummaries"]).alias("i"))
+    items = pages.select(F.explode("item_summaries").alias("i")).where("i IS NOT NULL")
     i = F.col("i")
     return items.select(
         i["itemId"].alias("listing_id"),
@@ -173,12 +151,11 @@ def flatten_listings(payloads: DataFrame, payload_col: str = "payload") -> DataF
         i["condition"].alias("condition"),
         F.get(i["categories"], 0)["categoryName"].alias("category"),
         i["itemLocation"]["city"].alias("item_location"),
-        F.to_timestamp_ntz(i["itemCreationDate"]).alias("listing_date"),
-        F.to_timestamp_ntz(i["itemEndDate"]).alias("end_date"),
+        i["itemCreationDate"].try_cast("timestamp_ntz").alias("listing_date"),
+        i["itemEndDate"].try_cast("timestamp_ntz").alias("end_date"),
         F.coalesce(i["bidCount"], F.lit(0)).alias("bids"),
         F.coalesce(i["buyingOptions"] == F.array(F.lit("FIXED_PRICE")), F.lit(False)).alias("buy_it_now"),
-        F.coalesce(F.get(i["shippingOptions"], 0)["shippingCost"]["value"].try_cast("double"), F.lit(0.0)).alias(
-            "shipping_cost_gbp"),
+        F.coalesce(F.get(i["shippingOptions"], 0)["shippingCost"]["value"].try_cast("double"), F.lit(0.0)).alias("shipping_cost_gbp"),
     )
 
 
@@ -189,18 +166,23 @@ TRADE_RENAMES = {
 }
 
 
-def conform_trade(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Monthly trade records from ``value`` arrays, renamed to period, commodity, flow, partner, value and mass.
+def conform_trade(payloads: DataFrame) -> DataFrame:
+    """Monthly trade records, renamed to period, commodity, flow, partner, value and mass.
 
-    Records that already carry ``period`` keep their names.
+    A month that was fetched again counts as last fetched.
     """
-    schema = "value array<map<string,string>>"
-    recs = payloads.select(F.explode(F.from_json(F.col(payload_col), schema)["value"]).alias("r"))
-    r = F.col("r")
+    fetched = first_per_key(payloads.select("source", "month_id", "fetched_at", "value"), ["source", "month_id"], "fetched_at")
+    return fetched.select(F.explode("value").alias("r")).select(*[F.col(f"r.{old}").alias(new) for old, new in TRADE_RENAMES.items()])
+
 
-    def pick(published: str, conformed: str) -> Column:
-        return F.coalesce(r[conformed], r[published])
+def flatten_observations(payloads: DataFrame) -> DataFrame:
+    """One row per observation of the latest payload of each source, values as published.
 
-    cols = {conformed: pick(published, conformed) for published, conformed in TRADE_RENAMES.items()}
-    numeric = {"trade_value_gbp", "net_quantity_kg"}
-    return recs.select(*[(c.try_cast("double") if name in numeric else c).alias(name) for name, c in cols.items()])
+    Nested fields are named by their path. A source whose latest payload has no observations has no rows.
+    """
+    latest = first_per_key(payloads.select("source", "fetched_at", "observations"), ["source"], "fetched_at")
+    o = F.col("o")
+    nested = [o["dimensions"][part][field].alias(f"dimensions_{part}_{field}") for part in ("time", "category") for field in ("id", "label")]
+    return latest.select("source", "fetched_at", F.explode("observations").alias("o")).select(
+        "source", "fetched_at", *nested, o["observation"].alias("observation")
+    )
