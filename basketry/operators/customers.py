@@ -17,6 +17,7 @@ from basketry.functions.frames import attach_scalars, first_per_key
 from basketry.functions.keys import surrogate_key
 from basketry.functions.ordering import with_global_rank, with_previous_in_order
 from basketry.functions.money import SUM
+from basketry.sources.lake import cut_lineage
 
 
 def latest_day(lines: DataFrame) -> DataFrame:
@@ -83,7 +84,11 @@ def rfm_scores(r: DataFrame) -> DataFrame:
 
 def customer_behaviour(lines: DataFrame) -> DataFrame:
     """Basket size, breadth, channel, purchase interval and favourite season per known customer."""
-    known = lines.filter(F.col("customer_id").isNotNull())
+    known = cut_lineage(
+        lines.filter(F.col("customer_id").isNotNull()).select(
+            "customer_id", "invoice_no", "invoice_date", "quantity", "category", "channel", "_net"
+        )
+    )
     baskets = (
         known.groupBy("customer_id", "invoice_no")
         .agg(F.sum("quantity").alias("_units"))

@@ -16,6 +16,7 @@ from basketry.functions.calendar import monday_week
 from basketry.functions.frames import attach_scalars
 from basketry.functions.money import SUM
 from basketry.functions.ordering import with_global_running_sum, with_previous_in_order
+from basketry.sources.lake import cut_lineage
 
 
 def twelve_month_window(lines: DataFrame) -> DataFrame:
@@ -57,7 +58,12 @@ def product_seasonality(window_lines: DataFrame, cv_threshold: float = 0.3) -> D
 
 def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
     """Twelve-month units, revenue, price variation, orders, customers, returns and margin per SKU."""
-    all_window = twelve_month_window(lines)
+    all_window = cut_lineage(
+        twelve_month_window(lines).select(
+            "invoice_no", "line_no", "stock_code", "invoice_date", "quantity", "unit_price_gbp", "customer_id", "is_return",
+            "category", "brand", "_net",
+        )
+    )
     window = all_window.filter(F.col("stock_code").isNotNull())
     pos = F.col("quantity") > 0
     pos_price = F.when(pos, F.col("unit_price_gbp"))

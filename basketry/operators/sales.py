@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketry.functions.calendar import iso_week, monday_week, season
 from basketry.functions.frames import attach_scalars, attach_scalars_left
 from basketry.functions.money import SUM
+from basketry.sources.lake import cut_lineage
 
 
 def _kpi_aggs(prefix: str = "") -> list:
@@ -256,11 +257,12 @@ def period_kpis(lines: DataFrame, period: str = "week") -> DataFrame:
         prev, year_ago = F.date_sub(cur_start, 7), F.date_sub(cur_start, 364)
     else:
         prev, year_ago = F.add_months(cur_start, -1), F.add_months(cur_start, -12)
-    bounds = latest.select(
-        cur_start.alias("_cur"), prev.alias("_prev"), year_ago.alias("_year_ago")
-    )
-    tagged = attach_scalars(pos.withColumn("_start", start), bounds).filter(
-        F.col("_start").isin(F.col("_cur"), F.col("_prev"), F.col("_year_ago"))
+    bounds = cut_lineage(latest.select(cur_start.alias("_cur"), prev.alias("_prev"), year_ago.alias("_year_ago")))
+    # Every figure comes from these three periods, so the lines are read for them once.
+    tagged = cut_lineage(
+        attach_scalars(
+            pos.select("invoice_no", "category", "channel", "quantity", "_net", "_margin", start.alias("_start")), bounds
+        ).filter(F.col("_start").isin(F.col("_cur"), F.col("_prev"), F.col("_year_ago")))
     )
     cur_lines = tagged.filter(F.col("_start") == F.col("_cur"))
     kpis = cur_lines.agg(*_kpi_aggs())

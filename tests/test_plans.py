@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from basketry.plans import demand, products, sales
+from basketry.plans import customers, demand, products, sales
 
 
 def _plan(df) -> str:
@@ -33,3 +33,10 @@ def test_line_order_windows_are_chunked(spark, sf001):
     windows = [line for line in plan.splitlines() if "Window [" in line and "stock_code" in line]
     assert windows and all("_chunk" in w for w in windows if "lag(" in w), windows
 
+
+
+@pytest.mark.parametrize("query", [sales.period_kpis, products.product_features, customers.customer_behaviour])
+def test_lines_are_prepared_once(spark, sf0001, query):
+    # What is left to run reads the prepared lines, not the landed ones.
+    assert any("retail_lines" in f for f in sales.category_mix(spark, sf0001).inputFiles())
+    assert not any("retail_lines" in f for f in query(spark, sf0001).inputFiles())
