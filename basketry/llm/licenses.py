@@ -1,10 +1,11 @@
 """License notices in texts, found by conditional compression.
 
 A block of text that says what a known notice says compresses much better when
-the compressor has already seen that notice. Sentences that could belong to a
-notice are gathered into blocks, each block is compressed with every template as
-the dictionary, and the templates are ranked by the bytes they save. The winner
-is confirmed, or turned down, by the exact differences in wording.
+the compressor has already seen that notice. Word pairs around telling words
+lead to places where a notice could stand. Each place, about as long as the
+notice, is compressed with the template as the dictionary, and the templates are
+ranked by the bytes they save. Each is confirmed, or turned down, by the exact
+differences in wording, so notices that follow each other are all found.
 """
 
 from __future__ import annotations
@@ -61,44 +62,40 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
-#: Every template's sentences hold one of these; texts without any are not compressed.
+#: Every template holds one of these; texts without any are not searched.
 CUES = r"licen[cs]e|permission|redistribut|public domain|free software|copyright"
-#: Share of a block's compressed bytes that a template must save.
+#: Share of a place's compressed bytes that a template must save.
 MIN_SAVING = 0.35
 #: Share of words that may differ from the template for a notice to be confirmed.
 MAX_CHANGED = 0.2
 
 _CUE = re.compile(CUES, re.IGNORECASE)
-_SENTENCE = re.compile(r"[^\s][^\n]*?(?:[.:;!?](?=\s)|(?=\n)|$)", re.MULTILINE)
 #: Words that tell one license from its sisters: versions and the elements of Creative Commons names.
 _TELLING = re.compile(r"\d|^by\b")
 _TOKEN = re.compile(r"\w+(?:[.\-]\w+)*")
-
-
-def blocks(text: str) -> list[tuple[int, int]]:
-    """Character ranges of runs of sentences with a cue; one sentence without may lie between two."""
-    found: list[tuple[int, int]] = []
-    last, number = -9, 0
-    start_from = 0
-    while cue := _CUE.search(text, start_from):
-        # Only the surroundings of cues are split into sentences, however long the text.
-        start = text.rfind("\n", 0, cue.start()) + 1
-        end = text.find("\n", cue.end())
-        end = len(text) if end < 0 else end
-        for sentence in _SENTENCE.finditer(text, start, end):
-            number += 1
-            if _CUE.search(sentence.group()):
-                if found and number - last <= 2:
-                    found[-1] = (found[-1][0], sentence.end())
-                else:
-                    found.append(sentence.span())
-                last = number
-        start_from = end
-    return found
+#: Characters around a cue that are searched: a notice with comment marks and indents fits in.
+_REACH = 2 * max(len(text) for _, text in TEMPLATES)
+
+
+def surroundings(text: str) -> Iterator[tuple[int, int]]:
+    """Character ranges around the cues, whole words and apart from each other; the rest of a long text is skipped."""
+    start = end = -1
+    for cue in _CUE.finditer(text):
+        if cue.start() - _REACH > end:
+            if end >= 0:
+                yield start, end
+            start = max(0, cue.start() - _REACH)
+            while start and not text[start - 1].isspace():
+                start -= 1
+        end = max(end, min(len(text), cue.end() + _REACH))
+        while end < len(text) and not text[end].isspace():
+            end += 1
+    if end >= 0:
+        yield start, end
 
 
 class Scanner:
-    """Compressors with each template as their dictionary."""
+    """Compressors with each template as their dictionary, and the word pairs that lead to each template."""
 
     def __init__(self) -> None:
         options = zstandard.ZstdCompressionParameters.from_level(
@@ -113,28 +110,93 @@ class Scanner:
             for _, text in TEMPLATES
         ]
         self.words = [_TOKEN.findall(text.lower()) for _, text in TEMPLATES]
-
-    def notice(self, block: str) -> tuple[str, float, str, str, int, int] | None:
-        """License, saving, words missing and added, and where the notice lies in the block; None if none is confirmed."""
-        data = block.encode("utf-8", "replace")
-        plain = len(self.plain.compress(data))
-        savings = [1 - len(primed.compress(data)) / plain for primed in self.primed]
-        tokens = list(_TOKEN.finditer(block))
-        words = [t.group().lower() for t in tokens]
-        # The best savings first; templates with nearly the same wording are told apart by their words.
-        for saving, k in sorted(((s, -k) for k, s in enumerate(savings) if s >= MIN_SAVING and s >= max(savings) - 0.1), reverse=True):
-            template = self.words[-k]
-            steps = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
-            same = [s for s in steps if s[0] == "equal"]
-            if not same:
+        self.pairs: dict[tuple[str, str], list[tuple[int, int]]] = {}
+        for k, words in enumerate(self.words):
+            for at, pair in enumerate(zip(words, words[1:])):
+                self.pairs.setdefault(pair, []).append((k, at))
+
+    def windows(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Template and word range of each place that shares enough word pairs with a template.
+
+        A changed word breaks two pairs at most and moves the words after it by
+        one, so no notice that can be confirmed is passed over.
+        """
+        starts: dict[int, list[tuple[int, int]]] = {}
+        for i, pair in enumerate(zip(words, words[1:])):
+            for k, at in self.pairs.get(pair, ()):
+                starts.setdefault(k, []).append((i - at, at))
+        for k, hits in starts.items():
+            size = len(self.words[k])
+            changes = int(MAX_CHANGED * size)
+            needed = max(1, size - 1 - 2 * changes)
+            if len(hits) < needed:
                 continue
-            first, last = same[0][3], same[-1][4]
-            missing = [w for tag, a, b, _, _ in steps if tag != "equal" for w in template[a:b]]
-            added = [w for tag, _, _, c, d in steps if tag != "equal" for w in words[max(c, first) : min(d, last)]]
-            other = any(_TELLING.search(word) for word in missing)
-            if not other and len(missing) + len(added) <= MAX_CHANGED * len(template):
-                return TEMPLATES[-k][0], saving, " ".join(missing), " ".join(added), tokens[first].start(), tokens[last - 1].end()
-        return None
+            hits.sort()
+            best: tuple[int, int, int] | None = None
+            low = 0
+            for high, (start, _) in enumerate(hits):
+                while start - hits[low][0] > changes:
+                    low += 1
+                if high - low + 1 < needed:
+                    continue
+                held = len({at for _, at in hits[low : high + 1]})
+                if held < needed:
+                    continue
+                if best and start - best[1] >= size - changes:
+                    yield k, best[1], best[2] + size
+                    best = None
+                if not best or held > best[0]:
+                    best = held, hits[low][0], start
+            if best:
+                yield k, best[1], best[2] + size
+
+    def notices(self, text: str) -> Iterator[tuple[str, int, int, float, str, str]]:
+        """License, start and length, saving, words missing and added of each notice in the text."""
+        for begin, finish in surroundings(text):
+            tokens = list(_TOKEN.finditer(text, begin, finish))
+            words = [t.group().lower() for t in tokens]
+            ranked = []
+            for k, start, end in self.windows(words):
+                start, end = max(start, 0), min(end, len(words))
+                data = text[tokens[start].start() : tokens[end - 1].end()].encode("utf-8", "replace")
+                plain = len(self.plain.compress(data))
+                saved = plain - len(self.primed[k].compress(data))
+                if saved >= MIN_SAVING * plain:
+                    ranked.append((-saved, k, start, end, saved / plain))
+            taken: list[tuple[int, int]] = []
+            # The template that saves the most bytes first; what it covers is no other notice.
+            for _, k, start, end, saving in sorted(ranked):
+                notice = self.confirmed(k, words, start, end)
+                if notice and all(notice[1] <= a or notice[0] >= b for a, b in taken):
+                    first, last, missing, added = notice
+                    taken.append((first, last))
+                    at = tokens[first].start()
+                    yield TEMPLATES[k][0], at, tokens[last - 1].end() - at, saving, " ".join(missing), " ".join(added)
+
+    def confirmed(self, k: int, words: list[str], start: int, end: int) -> tuple[int, int, list[str], list[str]] | None:
+        """Word range of the notice around a window, with the words missing and added; None if the wording differs too much."""
+        template = self.words[k]
+        changes = int(MAX_CHANGED * len(template))
+        start, end = max(0, start - changes), end + changes
+        same = SequenceMatcher(None, template, words[start:end], autojunk=False).get_matching_blocks()[:-1]
+        # Words around the notice can equal some of its own: the range with the fewest differences counts.
+        best = (len(template) + 1, 0, 0)
+        for p in range(len(same)):
+            held = 0
+            for q in range(p, len(same)):
+                held += same[q].size
+                best = min(best, (len(template) + same[q].b + same[q].size - same[p].b - 2 * held, p, q))
+        differences, p, q = best
+        if differences > changes:
+            return None
+        same = same[p : q + 1]
+        edges = [(0, same[0].b), *((s.a + s.size, s.b + s.size) for s in same)]
+        nexts = [*((s.a, s.b) for s in same), (len(template), same[-1].b + same[-1].size)]
+        missing = [w for (a, _), (b, _) in zip(edges, nexts) for w in template[a:b]]
+        added = [w for (_, a), (_, b) in zip(edges, nexts) for w in words[start + a : start + b]]
+        if any(_TELLING.search(word) for word in missing):
+            return None
+        return start + same[0].b, start + same[-1].b + same[-1].size, missing, added
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
@@ -154,11 +216,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for start, end in blocks(text):
-                    if notice := scanner.notice(text[start:end]):
-                        license_, saving, missing, added, a, b = notice
-                        rows.append(row)
-                        found.append((license_, start + a, b - a, saving, missing, added))
+                for notice in scanner.notices(text):
+                    rows.append(row)
+                    found.append(notice)
             if found:
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], ["doc_id", *names])

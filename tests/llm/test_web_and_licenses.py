@@ -60,3 +60,21 @@ def test_notices(spark, odd_docs, no_docs):
     assert texts[1][by_doc[1].start :][: by_doc[1].length] == "Released under the MIT License"
     assert (by_doc[2].missing, by_doc[2].added) == ("warranties", "warranty") and by_doc[1].missing == ""
     assert licenses.find_notices(odd_docs).count() == 0 and licenses.find_notices(no_docs).count() == 0
+
+
+def test_notices_that_follow_each_other(spark):
+    # Made-up authors and prose around real notices.
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    texts = {
+        1: "Copyright (c) 2020 The Example Project Authors.\n" + mit,
+        2: "Copyright (c) 2020 The Example Project Authors.\nIt was a sunny day.\nNobody went out.\n" + mit,
+        3: apache + "\n" + mit + " " + apache,
+    }
+    rows = licenses.find_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.license) for r in rows) == [
+        (1, texts[1].index(mit), "MIT"),
+        (2, texts[2].index(mit), "MIT"),
+        (3, 0, "Apache-2.0"),
+        (3, len(apache) + 1, "MIT"),
+        (3, len(apache) + len(mit) + 2, "Apache-2.0"),
+    ]
