@@ -21,6 +21,28 @@ from pyspark.sql import functions as F
 
 from basketry.llm.tables import read_table
 
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+    " following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    " derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,'
+    " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"
+    " DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,"
+    " SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
+    " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,"
+    " WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF"
+    " THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 #: Notices by SPDX identifier, as authors are told to put them into their works, and common short forms.
 TEMPLATES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -50,12 +72,12 @@ TEMPLATES: list[tuple[str, str]] = [
         " version.",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met:",
-    ),
+    ("BSD-3-Clause", f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    # The opening alone, or with clauses of its own, doesn't tell which of the BSD licenses it is.
+    ("LicenseRef-BSD", _BSD_OPENING),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -72,6 +94,8 @@ MAX_CHANGED = 0.2
 _CUE = re.compile(CUES, re.IGNORECASE)
 #: Words that tell one license from its sisters: versions and the elements of Creative Commons names.
 _TELLING = re.compile(r"\d|^by\b")
+#: Words of whole clauses that one license has and its sister lacks.
+_CLAUSE = re.compile(r"^(endorse|advertising)$")
 _TOKEN = re.compile(r"\w+(?:[.\-]\w+)*")
 #: Characters around a cue that are searched: a notice with comment marks and indents fits in.
 _REACH = 2 * max(len(text) for _, text in TEMPLATES)
@@ -194,7 +218,7 @@ class Scanner:
         nexts = [*((s.a, s.b) for s in same), (len(template), same[-1].b + same[-1].size)]
         missing = [w for (a, _), (b, _) in zip(edges, nexts) for w in template[a:b]]
         added = [w for (_, a), (_, b) in zip(edges, nexts) for w in words[start + a : start + b]]
-        if any(_TELLING.search(word) for word in missing):
+        if any(_TELLING.search(word) for word in missing) or any(_CLAUSE.search(word) for word in missing + added):
             return None
         return start + same[0].b, start + same[-1].b + same[-1].size, missing, added
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import textwrap
 
 from basketry.llm import licenses, warc
 
@@ -78,3 +79,24 @@ def test_notices_that_follow_each_other(spark):
         (3, len(apache) + 1, "MIT"),
         (3, len(apache) + len(mit) + 2, "Apache-2.0"),
     ]
+
+
+def test_whole_bsd_licenses(spark):
+    # The license texts are real, the holder is made up.
+    templates = {name: text for name, text in licenses.TEMPLATES if name.startswith("BSD") and len(text) > 500}
+    wrap = lambda text: "Copyright (c) 2020, Example Authors\nAll rights reserved.\n\n" + textwrap.fill(
+        text.replace(" Redistributions", " * Redistributions").replace(" Neither", " * Neither"), 75
+    )
+    advertising = " All advertising materials mentioning features or use of this software must display an acknowledgement. Neither"
+    texts = {
+        1: wrap(templates["BSD-2-Clause"]),
+        2: wrap(templates["BSD-3-Clause"]),
+        3: wrap(templates["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")),
+        4: wrap(templates["BSD-3-Clause"].replace(" Neither", advertising)),
+        5: wrap(templates["BSD-3-Clause"]) + "\n\n" + wrap(templates["BSD-2-Clause"]),
+    }
+    rows = licenses.find_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license) for r in rows] == [
+        (1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "BSD-3-Clause"), (4, "LicenseRef-BSD"), (5, "BSD-3-Clause"), (5, "BSD-2-Clause"),
+    ]
+    assert all(r.length > 1000 for r in rows if r.license != "LicenseRef-BSD")
