@@ -9,11 +9,13 @@ as many pairs as there are repeats, not as many as there are pairs of copies.
 The lines of a pair are aligned by patience diff: lines that occur once on each
 side are matched in their longest common order and the matches are extended over
 equal neighbours. Aligned blocks are deleted from the later document. What is
-left is aligned again, so that passages in another order go too.
+left is aligned again, so that passages in another order go too. Passages whose
+lines all repeat have no such line; they are extended from where their key lies.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -51,29 +53,28 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def common_blocks(first: list[int], later: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+def common_blocks(
+    first: list[int], later: list[int], words: list[int], min_words: int, shared: list[tuple[int, int, int]] = ()
+) -> list[tuple[int, int]]:
     """Blocks (from, to) of ``later`` that align with equal lines of ``first`` and hold enough words.
 
-    Lines that repeat within a document can't anchor a match by themselves; if
-    a shared passage has no other lines, its first place in ``first`` anchors it.
+    ``shared`` has the passages known to be in both: their lines in ``first``
+    and ``later`` and their number of lines. Lines that repeat within a document
+    can't anchor a match by themselves, so what the alignment leaves of these
+    passages is extended from their own places.
     """
-    gone: list[tuple[int, int]] = []
-    later = list(later)
-    while True:
-        anchors = patience_matches(first, later)
-        blocks = _extended(first, later, anchors, words, min_words)
-        if not blocks:
-            places: dict[int, list[int]] = {}
-            for i, line in enumerate(first):
-                places.setdefault(line, []).append(i)
-            repeats = [(i, j) for j, line in enumerate(later) for i in places.get(line, ())[:1]]
-            blocks = _extended(first, later, repeats, words, min_words)
-        if not blocks:
-            return sorted(gone)
-        gone += blocks
+    gone = bytearray(len(later))
+    left = list(later)
+    while blocks := _extended(first, left, patience_matches(first, left), words, min_words):
         for start, end in blocks:
             for j in range(start, end):
-                later[j] = -1 - j  # matches nothing any more
+                left[j] = -1 - j  # matches nothing any more
+                gone[j] = 1
+    for i, j, size in sorted(shared, key=lambda passage: passage[1]):
+        if gone.find(0, j, j + size) >= 0:
+            for start, end in _extended(first, later, [(i, j)], words, min_words):
+                gone[start:end] = b"\1" * (end - start)
+    return [block.span() for block in re.finditer(b"\1+", gone)]
 
 
 def _extended(
@@ -104,12 +105,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.transform("lines", lambda line: F.xxhash64(line).bitwiseAND((1 << 63) - 1)).alias("hashes"),
         F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD)).cast("int")).alias("words"),
     )
-    lines = stored(lines, "lines")
+    lines = stored(lines.dropDuplicates(["doc_id"]), "lines")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, starts, sizes = [], [], [], []
             for row, (hashes, words) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
                 end = held = 0
                 for start in range(len(hashes)):
@@ -121,18 +122,35 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     if words[start]:
                         rows.append(row)
                         found.append(hash(tuple(hashes[start:end])))
+                        starts.append(start)
+                        sizes.append(end - start)
                     held -= words[start]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.int64())], ["doc_id", "key"])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows, pa.int64())),
+                    pa.array(found, pa.int64()),
+                    pa.array(starts, pa.int32()),
+                    pa.array(sizes, pa.int32()),
+                ],
+                ["doc_id", "key", "start", "size"],
+            )
 
-    runs = stored(lines.mapInArrow(keys, f"doc_id {kind}, key long"), "passage-keys")
+    runs = stored(lines.mapInArrow(keys, f"doc_id {kind}, key long, start int, size int"), "passage-keys")
     shared = stored(
-        runs.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key", "first"),
+        runs.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "start")).alias("held"), F.max("doc_id").alias("last"))
+        .where("held.doc_id < last")
+        .select("key", F.col("held.doc_id").alias("first"), F.col("held.start").alias("at")),
         "shared-passages",
     )
-    pairs = runs.join(broadcast_below(shared, 2_000_000), "key").where("doc_id > first").select("doc_id", "first").distinct()
-    side = lines.dropDuplicates(["doc_id"])
-    both = pairs.join(side, "doc_id").join(
-        side.select(F.col("doc_id").alias("first"), F.col("hashes").alias("first_hashes")), "first"
+    pairs = (
+        runs.join(broadcast_below(shared, 2_000_000), "key")
+        .where("doc_id > first")
+        .groupBy("doc_id", "first")
+        .agg(F.collect_list(F.struct("at", "start", "size")).alias("shared"))
+    )
+    both = pairs.join(lines, "doc_id").join(
+        lines.select(F.col("doc_id").alias("first"), F.col("hashes").alias("first_hashes")), "first"
     )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +158,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             rows, starts, ends = [], [], []
             for row in range(batch.num_rows):
                 first, later, words = (batch.column(i)[row].as_py() for i in (1, 2, 3))
-                for start, end in common_blocks(first, later, words, min_words):
+                at, start, size = (batch.column(4)[row].values.field(i).to_pylist() for i in range(3))
+                for start, end in common_blocks(first, later, words, min_words, list(zip(at, start, size))):
                     rows.append(row)
                     starts.append(start)
                     ends.append(end)
@@ -149,7 +168,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 ["doc_id", "start", "end"],
             )
 
-    blocks = both.select("doc_id", "first_hashes", "hashes", "words").mapInArrow(align, f"doc_id {kind}, start int, end int")
+    blocks = both.select("doc_id", "first_hashes", "hashes", "words", "shared").mapInArrow(align, f"doc_id {kind}, start int, end int")
     return blocks.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("gone"))
 
 

@@ -115,3 +115,12 @@ def test_no_long_line_is_left_in_two_documents(spark, sf001):
         for line in set((r.text or "").split("\n")):
             if len(line.split()) >= line_dedup.MIN_WORDS:
                 assert seen.setdefault(line, r.doc_id) == r.doc_id
+
+
+def test_passages_of_lines_that_repeat(spark):
+    # Made-up lines of ten words; all lines of the shared passage also stand alone earlier in the first document.
+    a, b, c, x, y, z, end = (" ".join(f"{name}{i}" for i in range(10)) for name in "abcxyze")
+    texts = {1: [a, x, b, y, c, z, a, b, c], 2: [a, b, c], 3: [end, a, b, c, a, b, c]}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("\n".join(texts[1]), 0), 2: ("", 3), 3: (end, 6)}
