@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents, line by line.
 
 Every line is hashed. A passage is a run of lines with at least ``min_words``
-words; from each line on, the shortest such run gives a key. Single lines can be
-very common, but these keys are rare, so documents that share one overlap for
-certain. Each later document is paired with the first one that holds the key:
+words; from each line on, the shortest such run gives a key. So does each single
+line that is long enough not to be written twice by chance, or so rare that just
+two documents hold it. Documents that share a key overlap for certain. Each later document is paired with the first one that holds the key:
 as many pairs as there are repeats, not as many as there are pairs of copies.
 
 The lines of a pair are aligned by patience diff: lines that occur once on each
@@ -28,6 +28,8 @@ from basketry.llm.tables import WORD, broadcast_below, read_table, stored
 
 #: Words that a common block needs to count as a repeated passage.
 MIN_WORDS = 25
+#: Words from which a single equal line is a repeat; a shorter one is if just two documents hold it.
+LINE_WORDS = 8
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -56,13 +58,17 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 def common_blocks(
     first: list[int], later: list[int], words: list[int], min_words: int, shared: list[tuple[int, int, int]] = ()
 ) -> list[tuple[int, int]]:
-    """Blocks (from, to) of ``later`` that align with equal lines of ``first`` and hold enough words.
+    """Blocks (from, to) of ``later`` that align with equal lines of ``first`` and hold enough words or a telling line.
 
     ``shared`` has the passages known to be in both: their lines in ``first``
-    and ``later`` and their number of lines. Lines that repeat within a document
+    and ``later`` and their number of lines; single lines are telling. Lines that repeat within a document
     can't anchor a match by themselves, so what the alignment leaves of these
     passages is extended from their own places.
     """
+    words = list(words)
+    for _, j, size in shared:
+        if size == 1:
+            words[j] = max(words[j], min_words)  # enough by itself
     gone = bytearray(len(later))
     left = list(later)
     while blocks := _extended(first, left, patience_matches(first, left), words, min_words):
@@ -110,8 +116,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found, starts, sizes = [], [], [], []
+            rows, found, starts, sizes, holders = [], [], [], [], []
             for row, (hashes, words) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                seen = set()
+                for start, (line, held) in enumerate(zip(hashes, words)):
+                    if 0 < held < min_words:
+                        rows.append(row)
+                        found.append(hash((line,)))
+                        starts.append(start)
+                        sizes.append(1)
+                        holders.append(int(held < LINE_WORDS and line not in seen))
+                        seen.add(line)
                 end = held = 0
                 for start in range(len(hashes)):
                     while end < len(hashes) and held < min_words:
@@ -124,6 +139,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         found.append(hash(tuple(hashes[start:end])))
                         starts.append(start)
                         sizes.append(end - start)
+                        holders.append(0)
                     held -= words[start]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -131,15 +147,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     pa.array(found, pa.int64()),
                     pa.array(starts, pa.int32()),
                     pa.array(sizes, pa.int32()),
+                    pa.array(holders, pa.int32()),
                 ],
-                ["doc_id", "key", "start", "size"],
+                ["doc_id", "key", "start", "size", "holders"],
             )
 
-    runs = stored(lines.mapInArrow(keys, f"doc_id {kind}, key long, start int, size int"), "passage-keys")
+    # Documents are counted in ``holders`` for short lines only; the other keys count at any number.
+    runs = stored(lines.mapInArrow(keys, f"doc_id {kind}, key long, start int, size int, holders int"), "passage-keys")
     shared = stored(
         runs.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "start")).alias("held"), F.max("doc_id").alias("last"))
-        .where("held.doc_id < last")
+        .agg(F.min(F.struct("doc_id", "start")).alias("held"), F.max("doc_id").alias("last"), F.sum("holders").alias("holders"))
+        .where("held.doc_id < last AND holders <= 2")
         .select("key", F.col("held.doc_id").alias("first"), F.col("held.start").alias("at")),
         "shared-passages",
     )

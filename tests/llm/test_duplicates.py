@@ -113,7 +113,7 @@ def test_no_long_line_is_left_in_two_documents(spark, sf001):
     seen = {}
     for r in line_dedup.documents_without_repeats(spark, sf001).orderBy("doc_id").collect():
         for line in set((r.text or "").split("\n")):
-            if len(line.split()) >= line_dedup.MIN_WORDS:
+            if len(line.split()) >= line_dedup.LINE_WORDS:
                 assert seen.setdefault(line, r.doc_id) == r.doc_id
 
 
@@ -124,3 +124,15 @@ def test_passages_of_lines_that_repeat(spark):
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got == {1: ("\n".join(texts[1]), 0), 2: ("", 3), 3: (end, 6)}
+
+
+def test_single_lines_go_from_later_documents(spark):
+    # Made-up lines: a long and a short one in two documents, a banner in all, and a short one that many hold.
+    long_, banner = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("l", 20), ("b", 9)))
+    texts = {i: [f"own {i} one", banner, f"own {i} two", "see below", f"own {i} three"] for i in range(1, 5)}
+    texts[2] += [long_, "rare words"]
+    texts[4] = ["rare words", *texts[4], long_]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(docs).collect()}
+    gone = {1: [], 2: [banner], 3: [banner], 4: [banner, long_, "rare words"]}
+    assert got == {i: [line for line in t if line not in gone[i]] for i, t in texts.items()}
