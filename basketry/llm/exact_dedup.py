@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import BLANKS, broadcast_below, read_table, stored, without_ids
+from basketry.llm.tables import BLANKS, broadcast_below, numbered, read_table, stored, without_rows
 
 #: Distinct keys that one bucket may hold before it is split.
 BUCKET_KEYS = 1 << 17
@@ -57,23 +57,13 @@ def directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFram
     return buckets, deepest
 
 
-def exact_duplicates(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """Group documents with equal texts and choose the one that stays.
-
-    Returns one row per input row: doc_id, keep_id, group_size, kept and
-    text_sha256. Texts are equal if they are identical once all blanks are
-    deleted; a NULL text counts as empty, and empty texts are equal. The row
-    with the most characters in its original text stays, then the smallest
-    doc_id. A row without doc_id belongs to its group but stays only if no row
-    of the group has one; its ``kept`` is then true. Rows that repeat a doc_id
-    are all kept if that id stays. Other columns are ignored; an empty table
-    gives an empty result.
-    """
+def _grouped(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+    """The groups of ``exact_duplicates`` for (doc_id, text, row), with the row number."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    bodies = docs.select("doc_id", F.char_length(text).cast("long").alias("points"), without_blanks(text).alias("body"))
+    bodies = docs.select("doc_id", "row", F.char_length(text).cast("long").alias("points"), without_blanks(text).alias("body"))
     index = stored(
         bodies.select(
-            "doc_id", "points", F.xxhash64("body").alias("key"), F.sha2(F.col("body").cast("binary"), 256).alias("digest"), "body"
+            "doc_id", "row", "points", F.xxhash64("body").alias("key"), F.sha2(F.col("body").cast("binary"), 256).alias("digest"), "body"
         ),
         "exact-index",
     )
@@ -83,29 +73,44 @@ def exact_duplicates(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFra
         keys.where("rows > 1").withColumn("cell", F.shiftrightunsigned("key", 64 - bits)).join(buckets, "cell").select("bucket", "key"),
         "exact-repeated",
     )
-    # More characters first, then the smaller id: both in one exact number.
-    rank = F.col("points").cast("decimal(38,0)") * F.lit("20000000000000000000").cast("decimal(20,0)") - F.col("doc_id")
+    # More characters first, then the smaller id, NULL last: all in one exact number. Rows alike in both are equal choices.
+    rank = F.col("points").cast("decimal(38,0)") * F.lit("20000000000000000000").cast("decimal(20,0)") - F.coalesce(
+        F.col("doc_id").cast("decimal(20,0)"), F.lit("9999999999999999999").cast("decimal(20,0)")
+    )
     chains = (
         index.join(broadcast_below(repeated, BROADCAST_KEYS), "key")
         .groupBy("bucket", "key", "digest", "body")
-        .agg(F.count(F.lit(1)).alias("copies"), F.max_by("doc_id", rank).alias("stays"))
-        .select("key", "digest", "copies", "stays")
+        .agg(F.count(F.lit(1)).alias("copies"), F.max_by("doc_id", rank).alias("stays"), F.max_by("row", rank).alias("stays_row"))
+        .select("key", "digest", "copies", "stays", "stays_row")
     )
-    return index.select("doc_id", "key", "digest").join(chains, ["key", "digest"], "left").select(
+    return index.select("doc_id", "row", "key", "digest").join(chains, ["key", "digest"], "left").select(
+        "row",
         "doc_id",
         F.coalesce("stays", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("doc_id") == F.col("stays"), F.col("stays").isNull()).alias("kept"),
+        F.coalesce(F.col("row") == F.col("stays_row"), F.lit(True)).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+def exact_duplicates(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+    """Group documents with equal texts and choose the one that stays.
 
-    Rows without doc_id can't be told apart by id and all stay.
+    Returns one row per input row: doc_id, keep_id, group_size, kept and
+    text_sha256. Texts are equal if they are identical once all blanks are
+    deleted; a NULL text counts as empty, and empty texts are equal. The row
+    with the most characters in its original text stays, then the smallest
+    doc_id; ids may be NULL, which comes last, or repeat. ``kept`` is true for
+    exactly one row of each group. Other columns are ignored; an empty table
+    gives an empty result.
     """
-    return without_ids(docs, exact_duplicates(docs).where("doc_id IS NOT NULL AND NOT kept"))
+    return _grouped(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), bucket_keys).drop("row")
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with all its columns; ids may be NULL or repeat."""
+    rows = numbered(docs)
+    return without_rows(rows, _grouped(rows.select("doc.doc_id", "doc.text", "row")).where("NOT kept"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +127,7 @@ WITH d AS (
 SELECT doc_id,
        first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY points DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY text_sha256) AS group_size,
-       doc_id = first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY points DESC, doc_id) AS kept,
+       row_number() OVER (PARTITION BY text_sha256 ORDER BY points DESC, doc_id) = 1 AS kept,
        text_sha256
 FROM d
 """

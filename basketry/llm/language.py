@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import fold, read_table, spread, without_ids
+from basketry.llm.tables import fold, read_table, spread
 
 WINDOW = 256
 FILTERS = 16
@@ -147,6 +147,17 @@ def probabilities(network: Network, tables: tuple[np.ndarray, np.ndarray], texts
     return np.exp(_log_softmax(total / sizes[:, None]))
 
 
+def _told(texts: list[str | None], network: Network | None, tables: tuple[np.ndarray, np.ndarray] | None) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    told = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
+    languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    if told:
+        likely = probabilities(network, tables, [texts[i] for i in told])
+        for i, best, row in zip(told, likely.argmax(axis=1).tolist(), likely):
+            languages[i], scores[i] = network.languages[best], row[best]
+    return languages, scores
+
+
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     """Language of every document: doc_id, lang_pred and score, the probability of that language.
 
@@ -159,13 +170,7 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            told = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
-            languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            if told:
-                likely = probabilities(network, tables, [texts[i] for i in told])
-                for i, best, row in zip(told, likely.argmax(axis=1).tolist(), likely):
-                    languages[i], scores[i] = network.languages[best], row[best]
+            languages, scores = _told(batch.column(1).to_pylist(), network, tables)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
             )
@@ -180,10 +185,16 @@ def drop_unidentified(docs: DataFrame, network: Network | None, min_score: float
 
     By default only undetermined texts go: a good text in two languages has a low score too.
 
-    Rows without doc_id can't be told apart by id and all stay.
+    Each row is judged by its own text, whatever its id.
     """
-    found = identify(docs, network)
-    return without_ids(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, scores = _told(batch.column("text").to_pylist(), network, tables)
+            yield batch.filter(pa.array([name != UNDETERMINED and score >= min_score for name, score in zip(languages, scores)], pa.bool_()))
+
+    tables = network.tables() if network else None
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

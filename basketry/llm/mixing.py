@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.ordering import with_global_rank
-from basketry.llm.tables import WORD, broadcast_below, read_table, stored
+from basketry.llm.tables import WORD, broadcast_below, numbered, read_table, stored
 
 #: Documents that one task balances together.
 BLOCK_ROWS = 5_000
@@ -126,11 +126,16 @@ def mix_sources(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     ignored, and an empty table gives an empty result. The same table gives the
     same mix each time.
     """
+    return _planned(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), block_rows).drop("row")
+
+
+def _planned(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The mix of ``mix_sources`` for (doc_id, source, text, row), with the row number."""
     sized = stored(
         docs.select(
             "doc_id", "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.monotonically_increasing_id().alias("row"),
+            "row",
         ),
         "document-sizes",
     )
@@ -158,21 +163,19 @@ def mix_sources(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     for more in done[1:]:
         extra = extra.union(more)
     return planned.join(extra.withColumn("extra", F.lit(1)), "row", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
+        "row", "doc_id", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
     )
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each repeated as often as it is taken, with all columns.
-
-    Rows that share a doc_id (NULL included) are taken alike.
-    """
-    copies = stored(mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"), "copies")
-    copies = copies.withColumnRenamed("doc_id", "_taken").withColumnRenamed("copies", "_copies")
+    """The documents of the mix, each row repeated as often as it is taken, with all columns."""
+    rows = numbered(docs)
+    planned = _planned(rows.select("doc.doc_id", "doc.source", "doc.text", "row"))
+    copies = stored(planned.where("copies > 0").select("row", "copies"), "copies")
     return (
-        docs.join(broadcast_below(copies, 5_000_000), F.col("doc_id").eqNullSafe(F.col("_taken")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(docs.columns)
+        rows.join(broadcast_below(copies, 5_000_000), "row")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("doc.*")
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.tables import read_table, stored, without_ids
+from basketry.llm.tables import numbered, read_table, stored, without_rows
 
 SEED = 42
 #: Segments of three bits, the last one of four. Finer segments tell more fingerprints apart, for more grid points each.
@@ -124,8 +124,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id. Rows without doc_id all stay."""
-    return without_ids(docs, near_duplicates(docs, words, max_bits).where("doc_id <> component_id"))
+    """One document of each group: the one with the smallest doc_id; ids may be NULL, which comes last, or repeat."""
+    rows = numbered(docs)
+    # The row number tells equal ids apart, and the flag puts NULL behind all ids.
+    id_ = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = near_duplicates(rows.select(id_.alias("doc_id"), F.col("doc.text").alias("text")), words, max_bits)
+    return without_rows(rows, groups.where("doc_id.row <> component_id.row").select("doc_id.row"))
 
 
 def near_document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -50,10 +50,18 @@ def spread(column: Column) -> Column:
     return F.pmod(F.xxhash64(column, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
 
-def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``gone``.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written once as (doc, row): all columns in a struct, and a number that no other row has.
 
-    Few ids are broadcast, so that the texts are only read; more are joined by a shuffle.
+    Ids may be NULL or repeat, so what decides on single rows goes by this number.
     """
-    ids = stored(gone.select("doc_id").distinct(), "dropped-ids")
-    return docs.join(broadcast_below(ids, 5_000_000), "doc_id", "left_anti").select(docs.columns)
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of a numbered table without the rows whose number is in ``gone``.
+
+    Few numbers are broadcast, so that the texts are only read; more are joined by a shuffle.
+    """
+    numbers = stored(gone.select("row"), "dropped-rows")
+    return rows.join(broadcast_below(numbers, 5_000_000), "row", "left_anti").select("doc.*")

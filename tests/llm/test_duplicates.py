@@ -29,10 +29,12 @@ def test_copies_of_odd_rows(odd_docs, no_docs):
             group = next(g for body, g in want.items() if hashlib.sha256(body.encode()).hexdigest() == r.text_sha256)
             named = [x for x in group if x.doc_id is not None]
             keep = min(named, key=lambda x: (-len(x.text or ""), x.doc_id)).doc_id
-            assert (r.keep_id, r.group_size, r.kept) == (keep, len(group), r.doc_id == keep)
+            assert (r.keep_id, r.group_size) == (keep, len(group)) and (r.doc_id == keep or not r.kept)
+        kept = [r.text_sha256 for r in got if r.kept]
+        assert len(kept) == len(set(kept)) == len(want)
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
     left = exact_dedup.drop_exact_duplicates(odd_docs)
-    assert left.columns == odd_docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 6, 7, 8, 8, 9, 10, 11]
+    assert left.columns == odd_docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [2, 6, 7, 8, 9, 10, 11]
 
 
 def plain_fingerprint(text, words):
@@ -136,3 +138,12 @@ def test_single_lines_go_from_later_documents(spark):
     got = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(docs).collect()}
     gone = {1: [], 2: [banner], 3: [banner], 4: [banner, long_, "rare words"]}
     assert got == {i: [line for line in t if line not in gone[i]] for i, t in texts.items()}
+
+
+def test_one_row_stays_of_equal_texts_whatever_their_ids(spark):
+    # Made-up rows: one delivered twice, copies without an id, and texts without any id.
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted((r.text, r.doc_id) for r in drop(docs).collect()) == [(texts[0], 1), (texts[1], None), (texts[2], 1)]

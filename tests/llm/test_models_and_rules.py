@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from basketry.llm import language, quality_classifier, quality_rules
 
 
@@ -19,6 +21,8 @@ def test_languages_of_held_out_texts(spark, sf001, odd_docs, no_docs):
     assert language.fit(no_docs) is None and {r.lang_pred for r in language.identify(odd_docs, None).collect()} == {"und"}
     left = language.drop_unidentified(odd_docs, network, 0.0)
     assert left.columns == odd_docs.columns and left.where("doc_id IN (4, 5, 6, 9)").count() == 0
+    nameless = odd_docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert language.drop_unidentified(nameless, network).count() == left.count() == odd_docs.count() - 4
 
 
 def test_quality_of_held_out_texts(spark, sf001, odd_docs, no_docs):

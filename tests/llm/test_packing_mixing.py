@@ -85,3 +85,12 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     got = mixing.mix_sources(odd_docs)
     assert got.count() == odd_docs.count() and mixing.take_mix(odd_docs).columns == odd_docs.columns
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_rows_without_ids_meet_the_targets(spark):
+    rows = [(None, source, "word " * 10) for source, n in (("a", 300), ("b", 300), ("c", 60)) for _ in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = {r.source: 10 * r["count"] for r in mixing.take_mix(docs).groupBy("source").count().collect()}
+    sizes = docs.groupBy("source").agg((F.count("text") * 10).alias("source_size"))
+    for r in mixing.source_targets(sizes).collect():
+        assert abs(taken[r.source] - r.target) <= 20
