@@ -107,14 +107,16 @@ def fit(docs: DataFrame, learn: Column | None = None, per_language: int = SAMPLE
     """Train on a repeatable sample of the rows where ``learn`` holds; None if none has text and lang.
 
     The window of a sampled text starts anywhere in it, not only at its start.
+    Rows without doc_id are drawn by their text.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     if learn is not None:
         known = known.where(learn)
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    start = F.floor(spread(F.col("doc_id") + 1) * F.greatest(F.char_length("text") - WINDOW, F.lit(0))).cast("int") + 1
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    start = F.floor(spread(own + 1) * F.greatest(F.char_length("text") - WINDOW, F.lit(0))).cast("int") + 1
     sample = (
-        known.select("lang", spread(F.col("doc_id")).alias("draw"), F.substring("text", start, F.lit(WINDOW)).alias("piece"))
+        known.select("lang", spread(own).alias("draw"), F.substring("text", start, F.lit(WINDOW)).alias("piece"))
         .join(F.broadcast(counts), "lang")
         .where(F.col("draw") * F.col("texts") < per_language)
         .select("draw", "lang", "piece")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def work_folders() -> Iterator[list[str]]:
+    """The work folders that are made within the block, so that they can be deleted once nothing reads them."""
+    made: list[str] = []
+    token = _noted.set(made)
+    try:
+        yield made
+    finally:
+        _noted.reset(token)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder on the storage that the driver and all executors share."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _noted.get()) is not None:
+        made.append(path)
+    return path
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
