@@ -56,6 +56,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{lake_root(spark)}/{label}/run-{uuid.uuid4().hex}"
