@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.ordering import with_global_running_sums
+from basketry.functions.percentiles import exact_percentiles
 from basketry.functions.stats import chi2_sf, kolmogorov_q
 
 BASELINE = "baseline"
@@ -71,9 +72,8 @@ def side_counts(long: DataFrame) -> DataFrame:
 
 def psi(long: DataFrame) -> DataFrame:
     """Population stability index per feature (6 places); 0 for an empty side or under two edges."""
-    edges = long.filter(F.col("side") == BASELINE).groupBy("feature").agg(
-        F.array_distinct(F.percentile("value", DECILES)).alias("_edges")
-    )
+    deciles = exact_percentiles(long.filter(F.col("side") == BASELINE), "feature", "value", DECILES)
+    edges = deciles.select("feature", F.array_distinct("percentiles").alias("_edges"))
     counts = side_counts(long)
     e = F.col("_edges")
     k = F.size(e) - 1

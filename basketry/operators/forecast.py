@@ -3,20 +3,22 @@
 Line volume is reduced to one row per SKU and week before any per-SKU work,
 so a SKU's group is bounded by its number of weeks however many lines it
 has.  The seasonal naive forecast runs recursively inside the JVM as an
-``aggregate`` over the forecast steps; the ridge model is fitted per SKU in
-``applyInPandas`` on those bounded weekly groups.
+``aggregate`` over the forecast steps; the ridge models of hundreds of SKUs
+are solved and stepped forward together in numpy.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import monday_week
+from basketry.sources.lake import cut_lineage
 
 HORIZON = 8
 FEATURES = ["lag_1", "lag_2", "lag_4", "lag_8", "roll_mean_4", "roll_std_4", "roll_mean_12", "month_sin", "month_cos"]
@@ -173,91 +175,126 @@ def band_width(history: DataFrame, last: int = 12) -> DataFrame:
 
 # -- ridge per SKU ------------------------------------------------------------
 
-def _features(units: list[float], weeks: list[pd.Timestamp], i: int) -> list[float]:
-    """The nine lag features of position ``i`` from the values before it."""
-    def lag(k: int) -> float:
-        return units[i - k] if i - k >= 0 else float("nan")
-
-    p4 = units[max(0, i - 4):i]
-    p12 = units[max(0, i - 12):i]
-    month = weeks[i].month
-    return [
-        lag(1), lag(2), lag(4), lag(8),
-        float(np.mean(p4)) if p4 else float("nan"),
-        float(np.std(p4, ddof=1)) if len(p4) > 1 else float("nan"),
-        float(np.mean(p12)) if p12 else float("nan"),
-        math.sin(2 * math.pi * month / 12), math.cos(2 * math.pi * month / 12),
-    ]
-
-
-def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[np.ndarray, float]:
-    """Ridge with a free (unpenalised) intercept: solve (Xc'Xc + alpha I) b = Xc'yc."""
-    mx = x.mean(axis=0)
-    my = y.mean()
-    xc = x - mx
-    beta = np.linalg.solve(xc.T @ xc + alpha * np.eye(x.shape[1]), xc.T @ (y - my))
-    return beta, float(my - mx @ beta)
-
-
-RIDGE_SCHEMA = (
-    "stock_code string, forecast_week date, value double, history_weeks int, validation_mape double, "
-    "coefficients array<double>, intercept double"
+#: Weeks before the first one with all lag features, and last weeks that a model is validated on.
+DROP_FIRST, HOLDOUT = 8, 4
+#: SKUs whose models are solved together.
+TOGETHER = 500
+
+FITTED_SCHEMA = (
+    "stock_code string, last_week date, history_weeks int, validation_mape double, coefficients array<double>, "
+    "intercept double, forecast array<double>"
 )
 
 
-def ridge_forecast_group(pdf: pd.DataFrame, horizon: int = HORIZON, drop_first: int = 8,
-                         min_weeks: int = 16, holdout: int = 4, alpha: float = 1.0) -> pd.DataFrame:
-    """Fit, validate and recursively forecast one SKU's weekly history (one group)."""
-    pdf = pdf.sort_values("week_start")
-    units = pdf["units"].astype(float).tolist()
-    weeks = [pd.Timestamp(w) for w in pdf["week_start"]]
-    n = len(units)
-    if n - drop_first < min_weeks:
-        return pd.DataFrame(columns=RIDGE_SCHEMA_COLUMNS)
-    x = np.nan_to_num(np.array([_features(units, weeks, i) for i in range(drop_first, n)], dtype=float))
-    y = np.array(units[drop_first:], dtype=float)
-    beta, b0 = ridge_fit(x[:-holdout], y[:-holdout], alpha)
-    pred = np.clip(x[-holdout:] @ beta + b0, 0, None)
-    actual = y[-holdout:]
-    nz = actual != 0
-    mape = float(np.mean(np.abs(actual[nz] - pred[nz]) / actual[nz])) if nz.any() else 0.0
-    beta, b0 = ridge_fit(x, y, alpha)
-    hist = list(units)
-    hist_weeks = list(weeks)
-    rows = []
+def _month_angles(weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    angle = 2 * np.pi * (weeks.astype("datetime64[M]").astype(np.int64) % 12 + 1) / 12
+    return np.sin(angle), np.cos(angle)
+
+
+def _stacked_features(units: np.ndarray, weeks: np.ndarray) -> np.ndarray:
+    """The nine lag features of all weeks from the ninth on: (SKUs, weeks - 8, 9)."""
+    width = units.shape[1]
+    lag = lambda k: units[:, DROP_FIRST - k : width - k]
+    four = np.stack([lag(k) for k in range(1, 5)])
+    padded = np.pad(units, ((0, 0), (12, 0)))
+    twelve = sum(padded[:, 12 + DROP_FIRST - k : 12 + width - k] for k in range(1, 13)) / np.minimum(np.arange(DROP_FIRST, width), 12)
+    return np.stack(
+        [lag(1), lag(2), lag(4), lag(8), four.mean(axis=0), four.std(axis=0, ddof=1), twelve, *_month_angles(weeks[:, DROP_FIRST:])], axis=-1
+    )
+
+
+def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float = 1.0, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge with a free (unpenalised) intercept: solve (Xc'Xc + alpha I) b = Xc'yc.
+
+    ``x`` is (rows, features), or (models, rows, features) for many models at
+    once; ``used`` marks the rows that count.
+    """
+    used = np.ones(y.shape) if used is None else used.astype(float)
+    n = used.sum(axis=-1)
+    mx = (x * used[..., None]).sum(axis=-2) / n[..., None]
+    my = (y * used).sum(axis=-1) / n
+    xc = (x - mx[..., None, :]) * used[..., None]
+    yc = (y - my[..., None]) * used
+    turned = np.swapaxes(xc, -1, -2)
+    beta = np.linalg.solve(turned @ xc + alpha * np.eye(x.shape[-1]), turned @ yc[..., None])[..., 0]
+    return beta, my - (mx * beta).sum(axis=-1)
+
+
+def ridge_forecasts(units: np.ndarray, weeks: np.ndarray, sizes: np.ndarray, horizon: int = HORIZON, alpha: float = 1.0):
+    """Fit, validate and recursively forecast many SKUs together.
+
+    ``units`` and ``weeks`` hold one SKU per row, filled from the left with
+    ``sizes`` weeks. Returns (validation MAPE, coefficients, intercepts, forecasts).
+    """
+    x, y = _stacked_features(units, weeks), units[:, DROP_FIRST:]
+    place, rows = np.arange(y.shape[1]), (sizes - DROP_FIRST)[:, None]
+    beta, b0 = ridge_fit(x, y, alpha, place < rows - HOLDOUT)
+    predicted = np.maximum((x * beta[:, None, :]).sum(axis=-1) + b0[:, None], 0.0)
+    tested = (place >= rows - HOLDOUT) & (place < rows) & (y != 0)
+    errors = np.where(tested, np.abs(y - predicted) / np.where(tested, y, 1.0), 0.0)
+    mape = errors.sum(axis=1) / np.maximum(tested.sum(axis=1), 1)
+
+    beta, b0 = ridge_fit(x, y, alpha, place < rows)
+    recent = np.take_along_axis(units, sizes[:, None] - 12 + np.arange(12), axis=1)
+    last = np.take_along_axis(weeks, sizes[:, None] - 1, axis=1)[:, 0]
+    steps = []
     for step in range(1, horizon + 1):
-        week = weeks[-1] + pd.Timedelta(days=7 * step)
-        hist_weeks.append(week)
-        feats = np.nan_to_num(np.array(_features(hist + [0.0], hist_weeks, len(hist)), dtype=float))
-        value = max(0.0, float(feats @ beta + b0))
-        hist.append(value)
-        rows.append((pdf["stock_code"].iloc[0], week.date(), value, n - drop_first, mape, beta.tolist(), b0))
-    return pd.DataFrame(rows, columns=RIDGE_SCHEMA_COLUMNS)
+        four = recent[:, -4:]
+        features = [recent[:, -k] for k in (1, 2, 4, 8)] + [four.mean(axis=1), four.std(axis=1), recent.mean(axis=1)]
+        features = np.stack([*features, *_month_angles(last + np.timedelta64(7 * step))], axis=1)
+        steps.append(np.maximum((features * beta).sum(axis=1) + b0, 0.0))
+        recent = np.column_stack([recent[:, 1:], steps[-1]])
+    return mape, beta, b0, np.column_stack(steps)
 
 
-RIDGE_SCHEMA_COLUMNS = ["stock_code", "forecast_week", "value", "history_weeks", "validation_mape", "coefficients", "intercept"]
+def fit_ridge(history: DataFrame, horizon: int = HORIZON, min_weeks: int = 16) -> DataFrame:
+    """One fitted model per SKU with at least ``min_weeks`` weeks of features, with its forecasts.
 
+    A SKU's history is one row of arrays, bounded by the weeks on record, so that
+    a task solves the models of hundreds of SKUs in one call.
+    """
 
-def demand_forecast(history: DataFrame, horizon: int = HORIZON, drop_first: int = 8, min_weeks: int = 16) -> tuple[DataFrame, DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TOGETHER):
+                names, week, unit = batch.slice(start, TOGETHER).columns
+                sizes = unit.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                filled = np.arange(sizes.max()) < sizes[:, None]
+                units, weeks = np.zeros(filled.shape), np.zeros(filled.shape, "datetime64[D]")
+                units[filled], weeks[filled] = unit.flatten().to_numpy(), week.flatten().to_numpy(zero_copy_only=False)
+                mape, beta, b0, values = ridge_forecasts(units, weeks, sizes, horizon)
+                last = weeks[np.arange(len(sizes)), sizes - 1]
+                found = {
+                    "stock_code": names, "last_week": pa.array(last), "history_weeks": pa.array((sizes - DROP_FIRST).astype(np.int32)),
+                    "validation_mape": pa.array(mape), "coefficients": pa.array(list(beta)), "intercept": pa.array(b0), "forecast": pa.array(list(values)),
+                }
+                yield pa.RecordBatch.from_pydict(found)
+
+    ordered = history.groupBy("stock_code").agg(
+        F.sort_array(F.collect_list(F.struct("week_start", F.col("units").cast("double").alias("units")))).alias("_weeks")
+    )
+    enough = ordered.where(F.size("_weeks") - DROP_FIRST >= min_weeks)
+    return enough.select("stock_code", "_weeks.week_start", "_weeks.units").mapInArrow(run, FITTED_SCHEMA)
+
+
+def demand_forecast(history: DataFrame, horizon: int = HORIZON, min_weeks: int = 16) -> tuple[DataFrame, DataFrame]:
     """Ridge forecasts for SKUs with enough history, seasonal naive for the rest.
 
     Returns (forecasts, parameters): forecast rows with bands and validation
-    error, and one row of fitted coefficients per ridge SKU.
+    error, and one row of fitted coefficients per ridge SKU. The models are fitted
+    once, for both.
     """
-    counts = history.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
-    ridge_skus = counts.filter(F.col("_n") - drop_first >= min_weeks).select("stock_code")
-    ridge_in = history.join(ridge_skus, "stock_code", "left_semi").select("stock_code", "week_start", "units")
-    ridge = ridge_in.groupBy("stock_code").applyInPandas(
-        lambda pdf: ridge_forecast_group(pdf, horizon, drop_first, min_weeks), RIDGE_SCHEMA
-    )
-    params = ridge.select("stock_code", "coefficients", "intercept", "history_weeks").dropDuplicates(["stock_code"])
-    ridge_rows = ridge.select(
-        "stock_code", "forecast_week", "value", F.lit("ridge").alias("method_used"), "history_weeks", "validation_mape"
+    fitted = cut_lineage(fit_ridge(history, horizon, min_weeks))
+    params = fitted.select("stock_code", "coefficients", "intercept", "history_weeks")
+    ridge_rows = fitted.select("*", F.posexplode("forecast").alias("_step", "value")).select(
+        "stock_code", F.date_add("last_week", 7 * (F.col("_step") + 1)).alias("forecast_week"), "value",
+        F.lit("ridge").alias("method_used"), "history_weeks", "validation_mape",
     )
-    naive_in = history.join(ridge_skus, "stock_code", "left_anti")
+    naive_in = history.join(fitted.select("stock_code"), "stock_code", "left_anti")
+    counts = naive_in.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
     naive = seasonal_naive_forecast(naive_in, horizon).join(counts, "stock_code").select(
         "stock_code", "forecast_week", F.col("_value").alias("value"), F.lit("seasonal_naive").alias("method_used"),
-        F.greatest(F.col("_n") - drop_first, F.lit(0)).cast("int").alias("history_weeks"),
+        F.greatest(F.col("_n") - DROP_FIRST, F.lit(0)).cast("int").alias("history_weeks"),
         F.lit(None).cast("double").alias("validation_mape"),
     )
     both = ridge_rows.unionByName(naive).join(band_width(history), "stock_code")

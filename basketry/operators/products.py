@@ -68,8 +68,8 @@ def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
     pos = F.col("quantity") > 0
     pos_price = F.when(pos, F.col("unit_price_gbp"))
     agg = window.groupBy("stock_code").agg(
-        F.sum(F.when(pos, F.col("quantity"))).cast("long").alias("units_sold_12m"),
-        F.sum(F.when(pos, F.col("_net"))).cast(SUM).alias("_rev"),
+        F.coalesce(F.sum(F.when(pos, F.col("quantity"))), F.lit(0)).cast("long").alias("units_sold_12m"),
+        F.coalesce(F.sum(F.when(pos, F.col("_net"))), F.lit(0)).cast(SUM).alias("_rev"),
         F.avg(pos_price).alias("avg_price"),
         F.stddev_samp(pos_price).alias("price_std"),
         F.countDistinct(F.when(pos, F.to_date("invoice_date"))).alias("n_orders_12m"),
@@ -107,16 +107,18 @@ def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
 def price_features(lines: DataFrame, promo_ratio: float = 0.9) -> DataFrame:
     """Price band and promotional activity per SKU over all history."""
     priced = lines.filter(F.col("stock_code").isNotNull() & F.col("unit_price_gbp").isNotNull())
-    stats = priced.groupBy("stock_code").agg(
-        F.avg("unit_price_gbp").alias("avg_price"),
-        F.median("unit_price_gbp").alias("median_price"),
-    )
-    flagged = priced.join(stats.select("stock_code", "median_price"), "stock_code").withColumn(
-        "_promo", F.col("unit_price_gbp") < promo_ratio * F.col("median_price")
-    )
-    promo = flagged.groupBy("stock_code").agg(
-        F.avg(F.col("_promo").cast("int")).alias("promo_share"),
-        F.avg(F.when(F.col("_promo"), F.col("discount_pct"))).alias("_disc"),
+    # One row per SKU and price: however many lines a SKU has, its prices are few.
+    prices = priced.groupBy("stock_code", "unit_price_gbp").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("discount_pct").alias("_discount"), F.count("discount_pct").alias("_discounted")
+    )
+    stats = prices.groupBy("stock_code").agg(
+        (F.sum(F.col("unit_price_gbp") * F.col("_lines")) / F.sum("_lines")).alias("avg_price"),
+        F.percentile("unit_price_gbp", 0.5, F.col("_lines")).alias("median_price"),
+    )
+    promo = F.col("unit_price_gbp") < promo_ratio * F.col("median_price")
+    promo = prices.join(stats.select("stock_code", "median_price"), "stock_code").groupBy("stock_code").agg(
+        (F.coalesce(F.sum(F.when(promo, F.col("_lines"))), F.lit(0)) / F.sum("_lines")).alias("promo_share"),
+        (F.sum(F.when(promo, F.col("_discount"))) / F.nullif(F.sum(F.when(promo, F.col("_discounted"))), F.lit(0))).alias("_disc"),
     )
     p = F.col("avg_price")
     band = F.when(p < 5, "Budget").when(p < 20, "Mid").when(p < 50, "Premium").otherwise("Luxury")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.frames import attach_scalars
+from basketry.functions.percentiles import exact_percentiles
+from basketry.sources.lake import cut_lineage
 
 RISK_BANDS = ["High", "Medium", "Low"]
 
@@ -81,10 +83,12 @@ def feature_distribution(matrix: DataFrame, features: Sequence[str]) -> DataFram
     spark = matrix.sparkSession
     names = spark.createDataFrame([(f,) for f in features], "feature string")
     valued = longf.filter(F.col("v").isNotNull())
-    quart = valued.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"),
-    ).select("feature", "n", "min", "max", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    names_of = ("min", "q1", "median", "q3", "max")
+    quart = cut_lineage(
+        exact_percentiles(valued, "feature", "v", [0.0, 0.25, 0.5, 0.75, 1.0]).select(
+            "feature", F.col("count").alias("n"), *[F.col("percentiles")[i].alias(name) for i, name in enumerate(names_of)]
+        )
+    )
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     whiskers = valued.join(F.broadcast(quart), "feature").groupBy("feature").agg(

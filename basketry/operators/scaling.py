@@ -1,7 +1,7 @@
 """Median imputation and z-scoring with population standard deviation.
 
-Statistics are computed by two global aggregates (medians, then moments of
-the imputed values) and applied as column expressions, so scaling is a
+Statistics are computed for all columns together (exact medians, then moments
+of the imputed values) and applied as column expressions, so scaling is a
 projection that stays in whole-stage code generation.
 """
 
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.percentiles import exact_percentiles
+
 
 def fit_scaling(df: DataFrame, columns: Sequence[str], zero_fill: Sequence[str] = ()) -> DataFrame:
     """One row per column: median (imputation value), mean and population std after imputation."""
@@ -19,7 +21,10 @@ def fit_scaling(df: DataFrame, columns: Sequence[str], zero_fill: Sequence[str]
         (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in zero_fill else F.col(c).cast("double")).alias(c)
         for c in columns
     ])
-    medians = base.agg(*[F.percentile(c, 0.5).alias(c) for c in columns]).collect()[0].asDict()
+    cells = base.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])))
+    medians = dict.fromkeys(columns)
+    for r in exact_percentiles(cells, "column", "value", [0.5]).collect():
+        medians[r.column] = r.percentiles[0]
     filled = base.select(*[F.coalesce(F.col(c), F.lit(medians[c] if medians[c] is not None else 0.0)).alias(c) for c in columns])
     moments = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in columns], *[F.stddev_pop(c).alias(f"s_{c}") for c in columns])
     m = moments.collect()[0].asDict()

@@ -31,8 +31,8 @@ modes AS (SELECT stock_code,
                  (SELECT brand FROM win w2 WHERE w2.stock_code = w.stock_code GROUP BY brand ORDER BY COUNT(*) DESC, brand LIMIT 1) AS brand
           FROM (SELECT DISTINCT stock_code FROM win WHERE stock_code IS NOT NULL) w),
 a AS (SELECT stock_code,
-             CAST(SUM(quantity) FILTER (WHERE quantity > 0) AS BIGINT) AS units_sold_12m,
-             CAST(SUM(_net) FILTER (WHERE quantity > 0) AS DOUBLE) AS revenue_12m,
+             CAST(COALESCE(SUM(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS units_sold_12m,
+             CAST(COALESCE(SUM(_net) FILTER (WHERE quantity > 0), 0) AS DOUBLE) AS revenue_12m,
              AVG(unit_price_gbp) FILTER (WHERE quantity > 0) AS avg_price,
              STDDEV_SAMP(unit_price_gbp) FILTER (WHERE quantity > 0) AS price_std,
              COUNT(DISTINCT CAST(invoice_date AS DATE)) FILTER (WHERE quantity > 0) AS n_orders_12m,

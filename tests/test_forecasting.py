@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from datetime import timedelta
 
@@ -82,3 +83,42 @@ def test_demand_forecast_laws(spark, sf001):
     assert set(per) == hist_skus
     assert all(len(v) == 8 for v in per.values())
     assert any(r.method_used == "ridge" for r in rows)
+
+
+def _ridge_alone(history, horizon=8):
+    """One SKU's forecasts by the rule, week by week: (values, validation error)."""
+    weeks, units = [w for w, _ in history], [float(u) for _, u in history]
+
+    def features(values, week, ddof):
+        angle = 2 * math.pi * week.month / 12
+        four = values[-4:]
+        return [*(values[-k] for k in (1, 2, 4, 8)), np.mean(four), np.std(four, ddof=ddof), np.mean(values[-12:]), math.sin(angle), math.cos(angle)]
+
+    def solved(x, y):
+        a = np.hstack([x, np.ones((len(x), 1))])
+        return np.linalg.solve(a.T @ a + np.diag([1.0] * 9 + [0.0]), a.T @ y)
+
+    x = np.array([features(units[:i], weeks[i], 1) for i in range(8, len(units))])
+    y = np.array(units[8:])
+    theta = solved(x[:-4], y[:-4])
+    errors = [abs(a - max(0.0, r @ theta[:9] + theta[9])) / a for r, a in zip(x[-4:], y[-4:]) if a]
+    theta = solved(x, y)
+    for step in range(1, horizon + 1):
+        units.append(max(0.0, features(units, weeks[-1] + timedelta(days=7 * step), 0) @ theta[:9] + theta[9]))
+    return units[-horizon:], np.mean(errors) if errors else 0.0
+
+
+def test_stacked_ridge_matches_single_models(spark, sf0001):
+    """Forecasts of all SKUs; the spread of the last four weeks is the population's while stepping forward."""
+    hist = defaultdict(list)
+    for r in forecasting.weekly_history(spark, sf0001).orderBy("stock_code", "week_start").collect():
+        hist[r.stock_code].append((r.week_start, r.units))
+    rows, params = forecasting.forecasts(spark, sf0001)
+    got = defaultdict(dict)
+    for r in rows.where("method_used = 'ridge'").collect():
+        got[r.stock_code][(r.forecast_week - hist[r.stock_code][-1][0]).days // 7] = r
+    assert set(got) == {sku for sku, h in hist.items() if len(h) >= 24} == {r.stock_code for r in params.collect()}
+    for sku, steps in got.items():
+        values, mape = _ridge_alone(hist[sku])
+        assert [steps[k].forecast_units for k in range(1, 9)] == pytest.approx(values, rel=1e-4, abs=0.02)
+        assert steps[1].validation_mape == pytest.approx(mape, rel=1e-6) and steps[1].history_weeks == len(hist[sku]) - 8
