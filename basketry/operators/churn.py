@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.frames import attach_scalars
@@ -102,7 +102,26 @@ def _prepare(frame: DataFrame, scaling: DataFrame, label: str) -> DataFrame:
     prepared = apply_scaling(frame, scaling)
     for c in CHURN_CATEGORICAL:
         prepared = prepared.withColumn(f"c_{c}", F.coalesce(F.col(c).cast("string"), F.lit("Unknown")))
-    return prepared.withColumn("label", F.col(label).cast("double"))
+    return prepared.withColumn("label", F.col(label).cast("double")) if label in frame.columns else prepared
+
+
+def _input_names(pipeline: PipelineModel) -> list[str]:
+    levels = [f"{c}={level}" for i, c in enumerate(CHURN_CATEGORICAL) for level in [*pipeline.stages[i].labels, UNSEEN]]
+    return [*CHURN_NUMERIC, *levels]
+
+
+def save_churn(model: ChurnModel, path: str) -> None:
+    """Write a fitted model below ``path``, a new folder."""
+    model.pipeline.write().save(f"{path}/model")
+    model.scaling.write.parquet(f"{path}/scaling")
+
+
+def load_churn(spark: SparkSession, path: str) -> ChurnModel:
+    """A saved model: it scores as it did when it was trained, and nothing is fitted."""
+    pipeline = PipelineModel.load(f"{path}/model")
+    scaling = spark.read.parquet(f"{path}/scaling")
+    # The penalty is one over the number of training rows.
+    return ChurnModel(scaling, pipeline, _input_names(pipeline), round(1 / pipeline.stages[-1].getRegParam()))
 
 
 def fit_churn(frame: DataFrame, label: str = "churned"):
@@ -127,10 +146,7 @@ def fit_churn(frame: DataFrame, label: str = "churned"):
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / n_train, elasticNetParam=0.0,
                             standardization=False, maxIter=200)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train_rows)
-    names = list(CHURN_NUMERIC)
-    for i, c in enumerate(CHURN_CATEGORICAL):
-        names.extend(f"{c}={lab}" for lab in [*pipeline.stages[i].labels, UNSEEN])
-    model = ChurnModel(scaling, pipeline, names, n_train)
+    model = ChurnModel(scaling, pipeline, _input_names(pipeline), n_train)
     return score_with(model, frame, label), model
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.customers import segment_profiles
 from basketry.operators.scaling import apply_scaling, fit_scaling
+from basketry.sources.lake import cut_lineage
 
 SEGMENT_FEATURES = [
     "recency_days", "frequency", "monetary", "avg_order_value", "avg_basket_size", "category_breadth",
@@ -19,6 +20,11 @@ SEGMENT_FEATURES = [
 ZERO_FILL = ["category_breadth"]
 
 
+def _assembled(matrix: DataFrame, scaling: DataFrame) -> DataFrame:
+    scaled = apply_scaling(matrix, scaling, ZERO_FILL)
+    return VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(scaled)
+
+
 def fit_segments(matrix: DataFrame, k: int = 5, starts: int = 10, seed: int = 42, max_iter: int = 50,
                  parallel_starts: int = 4):
     """Fit k-means (k = min(k, rows)) keeping the best of ``starts`` seeds by within-cluster cost.
@@ -26,9 +32,7 @@ def fit_segments(matrix: DataFrame, k: int = 5, starts: int = 10, seed: int = 42
     Returns (assignments with cluster_id, fitted model, scaling table).
     """
     scaling = fit_scaling(matrix, SEGMENT_FEATURES, ZERO_FILL)
-    scaled = apply_scaling(matrix, scaling, ZERO_FILL)
-    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in SEGMENT_FEATURES], outputCol="features").transform(scaled)
-    assembled = assembled.persist()
+    assembled = cut_lineage(_assembled(matrix, scaling))
     n = assembled.count()
     k = max(1, min(k, n))
 
@@ -52,6 +56,21 @@ def name_segments(assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return named.select("customer_id", "segment_rank", "segment_name"), profiles
 
 
+def save_segments(model: KMeansModel, scaling: DataFrame, profiles: DataFrame, path: str) -> None:
+    """Write fitted segments with their names below ``path``, a new folder."""
+    model.write().save(f"{path}/model")
+    scaling.write.parquet(f"{path}/scaling")
+    profiles.write.parquet(f"{path}/profile")
+
+
+def saved_segments(matrix: DataFrame, path: str) -> DataFrame:
+    """Segment of every customer by the nearest saved centroid: customer_id, segment_rank and segment_name."""
+    spark = matrix.sparkSession
+    assigned = KMeansModel.load(f"{path}/model").transform(_assembled(matrix, spark.read.parquet(f"{path}/scaling")))
+    names = spark.read.parquet(f"{path}/profile").select("cluster_id", "segment_rank", "segment_name")
+    return assigned.join(F.broadcast(names), "cluster_id").select("customer_id", "segment_rank", "segment_name")
+
+
 def centroid_table(model: KMeansModel, spark) -> DataFrame:
     rows = [(i, SEGMENT_FEATURES, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
     return spark.createDataFrame(rows, "cluster_id int, features array<string>, centroid array<double>")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import anomaly, churn, inventory, products, reports, segments
@@ -15,6 +17,7 @@ from basketry.plans.forecasting import forecasts
 from basketry.plans.inputs import lines, table
 from basketry.plans.matrices import product_matrix_frame
 from basketry.sources.lake import cut_lineage, run_dir
+from basketry.sources.models import model_of_run, newest_model, record_model
 
 ANOMALY_COLUMNS = [
     "stock_on_hand", "lead_time_days", "reorder_point", "demand_mean", "demand_std", "days_cover",
@@ -38,9 +41,9 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "segments")
     named, profiles, model, scaling, _ = segment_frames(spark, root)
     named.write.mode("overwrite").parquet(f"{out}/assignments")
-    profiles.write.mode("overwrite").parquet(f"{out}/profile")
     segments.centroid_table(model, spark).write.mode("overwrite").parquet(f"{out}/centroids")
-    scaling.write.mode("overwrite").parquet(f"{out}/scaling")
+    segments.save_segments(model, scaling, profiles, out)
+    record_model(spark, "segments", out)
     return spark.read.parquet(f"{out}/assignments")
 
 
@@ -68,13 +71,40 @@ def churn_scores(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "churn_probability", churn.risk_band(F.col("churn_probability")).alias("risk_band"), "in_holdout"
     )
     result.write.mode("overwrite").parquet(f"{out}/scores")
-    model.pipeline.write().overwrite().save(f"{out}/model")
-    model.scaling.write.mode("overwrite").parquet(f"{out}/scaling")
+    churn.save_churn(model, out)
+    record_model(spark, "churn", out)
     holdout = scored.filter(F.col("in_holdout"))
     churn.classifier_metrics(holdout, "churned", "churn_probability").write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/scores")
 
 
+def score_customers(spark: SparkSession, root: str, churn_run: str | None = None, segment_run: str | None = None) -> DataFrame:
+    """Churn risk and segment of every customer by saved models; nothing is fitted.
+
+    Takes the models of the given runs, by default the newest. A job that has
+    saved none yet first trains on the same tables. The scores are written with
+    the runs of the models that made them.
+    """
+
+    def entry(job: str, run: str | None, train: Callable[[SparkSession, str], DataFrame]) -> Row:
+        if run is not None:
+            return model_of_run(spark, job, run)
+        if newest_model(spark, job) is None:
+            train(spark, root)
+        return newest_model(spark, job)
+
+    risk, segment = entry("churn", churn_run, churn_scores), entry("segments", segment_run, customer_segments)
+    matrix = customer_matrix_frame(spark, root)
+    engagement = cust.campaign_engagement(table(spark, root, "campaign_sends")).drop("campaigns")
+    scored = churn.score_with(churn.load_churn(spark, risk.path), matrix.join(engagement, "customer_id", "left"))
+    out = run_dir(spark, "customer_scores")
+    scored.join(segments.saved_segments(matrix, segment.path), "customer_id").select(
+        "customer_id", "churn_probability", churn.risk_band(F.col("churn_probability")).alias("risk_band"),
+        "segment_rank", "segment_name", F.lit(risk.run).alias("churn_run"), F.lit(segment.run).alias("segment_run"),
+    ).write.parquet(out)
+    return spark.read.parquet(out).drop("churn_run", "segment_run")
+
+
 def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
     _, model = churn_model(spark, root)
     return churn.churn_drivers(model, spark)
