@@ -17,14 +17,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.frames import attach_scalars
 from basketry.operators.scaling import apply_scaling, fit_scaling
+from basketry.sources.lake import cut_lineage
 
 EULER = 0.5772156649015329
-TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, size array<long>"
+TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, rest array<double>"
 
 
 def average_path(n: float) -> float:
@@ -38,7 +39,7 @@ def average_path(n: float) -> float:
 
 def build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
     """Grow one isolation tree on the rows of ``x``."""
-    feature, threshold, left, right, size = [], [], [], [], []
+    feature, threshold, left, right, rest = [], [], [], [], []
 
     def grow(rows: np.ndarray, depth: int) -> int:
         node = len(feature)
@@ -46,7 +47,7 @@ def build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[
         threshold.append(0.0)
         left.append(-1)
         right.append(-1)
-        size.append(len(rows))
+        rest.append(average_path(len(rows)))
         if depth >= max_depth or len(rows) <= 1:
             return node
         lo, hi = x[rows].min(axis=0), x[rows].max(axis=0)
@@ -63,11 +64,11 @@ def build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[
         return node
 
     grow(np.arange(len(x)), 0)
-    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "size": size}
+    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "rest": rest}
 
 
 def path_lengths(x: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
-    """Path length of every row of ``x`` in one tree, with the c(size) leaf adjustment."""
+    """Path length of every row of ``x`` in one tree, with the expected rest of the path below its leaf."""
     node = np.zeros(len(x), dtype=int)
     depth = np.zeros(len(x), dtype=float)
     feat, thr, lft, rgt = tree["feature"], tree["threshold"], tree["left"], tree["right"]
@@ -79,19 +80,18 @@ def path_lengths(x: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
         node[idx] = np.where(go_left, lft[node[idx]], rgt[node[idx]])
         depth[idx] += 1.0
         active = feat[node] >= 0
-    leaf_sizes = tree["size"][node]
-    return depth + np.array([average_path(float(s)) for s in leaf_sizes])
+    return depth + tree["rest"][node]
 
 
 def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int = 100, sample_size: int = 256,
                      max_depth: int = 8, seed: int = 42, forest_path: str | None = None) -> DataFrame:
     """Anomaly score 2^(-E[h] / c(sample)) per row, min-max scaled to [0, 1] (0 when all equal).
 
-    With ``forest_path`` the fitted trees (one row per tree) are written there.
+    With ``forest_path``, a new folder, the forest is saved there: its trees (one row each), scaling and bounds.
     """
     spark = df.sparkSession
     scaling = fit_scaling(df, columns)
-    prepared = apply_scaling(df, scaling).select(key, *[F.col(f"z_{c}").alias(f"x{i}") for i, c in enumerate(columns)])
+    prepared = _prepared(df, key, columns, scaling)
     n = prepared.count()
     if n == 0:
         return spark.createDataFrame([], f"{key} string, anomaly_score double")
@@ -114,15 +114,39 @@ def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int
         built = build_tree(pdf[xcols].to_numpy(dtype=float), np.random.default_rng(seed * 1000 + t), max_depth)
         return pd.DataFrame([{"tree": t, **built}])
 
-    forest_rows = sample.select("tree", *xcols).groupBy("tree").applyInPandas(grow, TREE_SCHEMA).collect()
+    trees_ = sample.select("tree", *xcols).groupBy("tree").applyInPandas(grow, TREE_SCHEMA).collect()
+    # Scored once; the bounds and the result both read the written scores.
+    raw = cut_lineage(_raw_scores(prepared, key, trees_, psi))
+    bounds = raw.agg(F.min("_raw").alias("_lo"), F.max("_raw").alias("_hi"), F.lit(psi).cast("long").alias("sample_size"))
     if forest_path is not None:
-        spark.createDataFrame(forest_rows, TREE_SCHEMA).write.mode("overwrite").parquet(forest_path)
+        spark.createDataFrame(trees_, TREE_SCHEMA).write.parquet(f"{forest_path}/trees")
+        scaling.write.parquet(f"{forest_path}/scaling")
+        bounds.write.parquet(f"{forest_path}/bounds")
+    return _scaled(raw, key, bounds)
+
+
+def saved_forest_scores(df: DataFrame, key: str, columns: Sequence[str], forest_path: str) -> DataFrame:
+    """Scores of ``df`` by a forest that ``isolation_scores`` saved for the same columns, on the scale of its training rows."""
+    spark = df.sparkSession
+    bounds = spark.read.parquet(f"{forest_path}/bounds")
+    trees = spark.read.schema(TREE_SCHEMA).parquet(f"{forest_path}/trees").orderBy("tree").collect()
+    prepared = _prepared(df, key, columns, spark.read.parquet(f"{forest_path}/scaling"))
+    return _scaled(_raw_scores(prepared, key, trees, bounds.first().sample_size), key, bounds)
+
+
+def _prepared(df: DataFrame, key: str, columns: Sequence[str], scaling: DataFrame) -> DataFrame:
+    return apply_scaling(df, scaling).select(key, *[F.col(f"z_{c}").alias(f"x{i}") for i, c in enumerate(columns)])
+
+
+def _raw_scores(prepared: DataFrame, key: str, trees: Sequence[Row], sample_size: int) -> DataFrame:
+    """2^(-E[h] / c(sample)) of every row, by a forest of bounded size."""
     forest = [
-        {k: np.asarray(r[k], dtype=float if k == "threshold" else int) for k in ("feature", "threshold", "left", "right", "size")}
-        for r in forest_rows
+        {k: np.asarray(r[k], dtype=float if k in ("threshold", "rest") else int) for k in ("feature", "threshold", "left", "right", "rest")}
+        for r in trees
     ]
-    shared = spark.sparkContext.broadcast(forest)
-    norm = average_path(float(psi))
+    shared = prepared.sparkSession.sparkContext.broadcast(forest)
+    xcols = [c for c in prepared.columns if c != key]
+    norm = average_path(float(sample_size))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trees_ = shared.value
@@ -132,8 +156,12 @@ def isolation_scores(df: DataFrame, key: str, columns: Sequence[str], trees: int
             raw = np.power(2.0, -mean_h / norm) if norm > 0 else np.full(len(x), 0.5)
             yield pd.DataFrame({key: pdf[key], "_raw": raw})
 
-    raw = prepared.mapInPandas(score, f"{key} string, _raw double")
-    bounds = raw.agg(F.min("_raw").alias("_lo"), F.max("_raw").alias("_hi"))
+    return prepared.mapInPandas(score, f"{key} string, _raw double")
+
+
+def _scaled(raw: DataFrame, key: str, bounds: DataFrame) -> DataFrame:
+    """Scores between the lowest and the highest of the training rows as 0 to 1; 0 when those are all equal."""
     out = attach_scalars(raw, bounds)
     span = F.col("_hi") - F.col("_lo")
-    return out.select(key, F.when(span > 0, (F.col("_raw") - F.col("_lo")) / span).otherwise(F.lit(0.0)).alias("anomaly_score"))
+    share = F.least(F.greatest((F.col("_raw") - F.col("_lo")) / span, F.lit(0.0)), F.lit(1.0))
+    return out.select(key, F.when(span > 0, share).otherwise(F.lit(0.0)).alias("anomaly_score"))

@@ -147,8 +147,10 @@ def anomaly_frame(spark: SparkSession, root: str, features: DataFrame, forest_pa
 
 def inventory_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly score per stocked SKU; the fitted forest is persisted beside the run."""
-    forest = run_dir(spark, "inventory_anomaly") + "/forest"
-    return anomaly_frame(spark, root, inventory_feature_frame(spark, root), forest_path=forest)
+    out = run_dir(spark, "inventory_anomaly")
+    scores = anomaly_frame(spark, root, inventory_feature_frame(spark, root), forest_path=out)
+    record_model(spark, "inventory_anomaly", out)
+    return scores
 
 
 def score_frames(spark: SparkSession, root: str):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketry.operators.anomaly import isolation_scores, saved_forest_scores
 from basketry.plans import models
 from basketry.sources.models import newest_model
 
@@ -36,3 +38,12 @@ def test_reloaded_models_give_the_same_scores(spark, sf0001, sf001, tmp_path, mo
         assert [tuple(r) for r in written] == [(risk.run, segment.run)]
     finally:
         spark.conf.set("spark.basketry.lake.dir", lake)
+
+
+def test_reloaded_forest_gives_the_same_scores(spark, tmp_path):
+    rows = spark.range(400).select(F.concat(F.lit("k"), "id").alias("sku_id"), *[(F.rand(i) * 10**i).alias(c) for i, c in enumerate("zab")])
+    first = {r.sku_id: r.anomaly_score for r in isolation_scores(rows, "sku_id", ["z", "a", "b"], trees=20, forest_path=f"{tmp_path}/f").collect()}
+    again = {r.sku_id: r.anomaly_score for r in saved_forest_scores(rows, "sku_id", ["z", "a", "b"], f"{tmp_path}/f").collect()}
+    assert again == first and max(first.values()) == 1 and min(first.values()) == 0
+    far = rows.limit(5).withColumn("a", F.lit(1e6))
+    assert all(0 <= r.anomaly_score <= 1 for r in saved_forest_scores(far, "sku_id", ["z", "a", "b"], f"{tmp_path}/f").collect())
