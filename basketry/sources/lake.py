@@ -67,11 +67,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{lake_root(spark)}/{label}/run-{uuid.uuid4().hex}"
 
 
-def stream_checkpoint(spark: SparkSession, label: str) -> str:
-    """A fresh streaming checkpoint location for one run of a stream."""
-    return f"{checkpoint_root(spark)}/streams/{label}/run-{uuid.uuid4().hex}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)

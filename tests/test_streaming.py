@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import customers as cust
@@ -72,3 +73,30 @@ def test_crm_upsert_any_order(spark, odd):
     got = streams.read_customer_dimension(spark, target).drop("valid_from")
     want = cust.customer_dimension(cust.current_customers(read_landed(spark, odd, "crm_customers"))).drop("valid_from")
     assert _rows(got, ["customer_key"]) == _rows(want.select(*got.columns), ["customer_key"])
+
+
+def test_streams_resume_with_the_target_alone(spark, odd):
+    """Runs that name only the target land every row, also when both line streams share it."""
+    folder, names = _split_landing(os.path.join(odd, "crm_customers.parquet"), "crm_customers", "updated_at", 3)
+    staged, root = tempfile.mkdtemp(prefix="staged-"), tempfile.mkdtemp(prefix="root-")
+    for target in (f"{root}/crm/current", f"{root}/crm/current/"):
+        for name in names[:2]:
+            os.rename(name, os.path.join(staged, os.path.basename(name)))
+        names = names[2:]
+        got = streaming.crm_change_stream_upsert(spark, staged, target=target)
+    want = cust.current_customers(spark.read.parquet(staged)).select("customer_id").distinct().count()
+    assert got.count() == want > 0
+    whole = read_landed(spark, odd, "crm_customers").select("customer_id").distinct().count()
+    assert want == whole
+
+    lines = streaming.retail_lines_stream_ingest(spark, odd, target=f"{root}/lines")
+    daily = streaming.streaming_revenue_by_day(spark, odd, target=f"{root}/lines")
+    assert daily.agg(F.sum("lines")).first()[0] == lines.where("quantity > 0").count()
+
+
+def test_foreign_checkpoints_are_refused(spark, odd):
+    folder, _ = _split_landing(os.path.join(odd, "crm_customers.parquet"), "crm_customers", "updated_at", 3)
+    target = tempfile.mkdtemp(prefix="crm-") + "/current"
+    streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"), files_per_batch=1)
+    with pytest.raises(Exception, match="resume it with its own checkpoint"):
+        streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"), files_per_batch=1)
