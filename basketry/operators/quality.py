@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from basketry.functions.calendar import hours_between, whole_days_between
-from basketry.functions.frames import attach_scalars
 
 RESULT_COLUMNS = [
     "check_name", "table_name", "target", "status", "rows_checked", "rows_failed", "message", "checked_at",
@@ -197,30 +196,33 @@ def referential_check(fact: DataFrame, fact_table: str, fact_col: str, master: D
         agg = fact.agg(F.count(F.lit(1)).alias("_rows"))
         return _rows(agg, [result_row("referential_integrity", fact_table, target, F.lit("FAIL"), F.col("_rows"),
                                       F.col("_rows"), F.lit("key column missing"))])
-    keys = master.select(F.col(master_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    facts = fact.select(F.col(fact_col).alias("_k"))
-    orphans = facts.join(keys, "_k", "left_anti")
-    counts = facts.agg(F.count(F.lit(1)).alias("_rows"))
-    bad = orphans.agg(F.count(F.lit(1)).alias("_bad"))
-    both = attach_scalars(counts, bad)
+    keys = master.select(F.col(master_col).alias("_k"), F.lit(True).alias("_known")).where(F.col("_k").isNotNull()).distinct()
+    # One row per key before the join: neither a hot key nor the NULLs meet in one task.
+    facts = fact.groupBy(F.col(fact_col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    both = facts.join(keys, "_k", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("_bad"),
+    )
     failed, n = F.col("_bad"), F.col("_rows")
     row = result_row("referential_integrity", fact_table, target, fail_if_any(failed), n, failed,
                      _msg("orphan or NULL keys", failed, n))
     return _rows(both, [row])
 
 
-def continuity_check(df: DataFrame, table: str, column: str, max_gap_days: int = 7) -> DataFrame:
+def continuity_check(df: DataFrame, table: str, column: str, max_gap_days: int = 7, also: Sequence[Column] = ()) -> DataFrame:
     """Gaps over ``max_gap_days`` whole days between consecutive distinct values.
 
+    The table is read once; ``also`` are result rows of other checks that need
+    nothing but the number of rows (``_rows``).
+
     A gap longer than a day can only open between calendar days, so the
     values are first reduced to each day's earliest and latest value; the
     ordering then runs over one row per calendar day.
     """
     ts = F.col(column).cast("timestamp_ntz")
     days = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.to_date(ts).alias("_day"))
-        .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+        df.groupBy(F.to_date(ts).alias("_day"))
+        .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n"))
     )
     # One row per calendar day: the day-order window is bounded by the calendar.
     w = Window.orderBy("_day")
@@ -231,15 +233,14 @@ def continuity_check(df: DataFrame, table: str, column: str, max_gap_days: int =
         F.count_if(F.col("_gap") > max_gap_days).alias("_gaps"),
         F.min("_lo").alias("_first"),
         F.max("_hi").alias("_last"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
     )
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"))
-    both = attach_scalars(counts, stats)
     few = F.col("_first").isNull() | (F.col("_first") == F.col("_last"))
     failed = F.coalesce(F.col("_gaps"), F.lit(0))
     status = F.when((failed > 0) | few, "WARN").otherwise("PASS")
     row = result_row("date_continuity", table, column, status, F.col("_rows"), failed,
                      F.format_string(f"%d gaps over {max_gap_days} days", failed))
-    return _rows(both, [row])
+    return _rows(stats, [row, *also])
 
 
 def freshness(last_updated: DataFrame, as_of: Column, max_age_hours: float = 48.0) -> DataFrame:
@@ -267,9 +268,10 @@ def rollup(results: DataFrame) -> DataFrame:
         F.max(sev).alias("_worst"),
         F.avg(score).alias("score"),
     ]
-    per = results.groupBy("table_name").agg(*aggs)
-    overall = results.agg(*aggs).withColumn("table_name", F.lit("*"))
-    both = per.unionByName(overall)
+    # One pass over the checks gives both levels.
+    both = results.rollup("table_name").agg(F.grouping("table_name").alias("_all"), *aggs).withColumn(
+        "table_name", F.when(F.col("_all") == 1, "*").otherwise(F.col("table_name"))
+    )
     worst = F.when(F.col("_worst") == 2, "FAIL").when(F.col("_worst") == 1, "WARN").otherwise("PASS")
     return both.select(
         "table_name",

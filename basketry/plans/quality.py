@@ -134,10 +134,8 @@ def lake_checks(spark: SparkSession, root: str, tables=LANDED_TABLES) -> DataFra
     frames = []
     for t in tables:
         df = table(spark, root, t)
-        frames.append(dq.row_count_check(df, t, 1, 10_000_000))
-        col = _date_like(df)
-        if col is not None:
-            frames.append(dq.continuity_check(df, t, col))
+        counts, col = dq.row_count_parts(t, 1, 10_000_000), _date_like(df)
+        frames.append(dq.run_parts(df, [counts]) if col is None else dq.continuity_check(df, t, col, also=counts[1]))
     if not frames:
         empty = spark.range(1).select(F.count(F.lit(1)).alias("_rows"))
         return empty.select(F.inline(F.array(dq.result_row(

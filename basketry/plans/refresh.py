@@ -56,7 +56,7 @@ class Run:
             self.steps.append((name, saved.count(), "completed", None))
             return saved
         except Exception as exc:
-            self.steps.append((name, 0, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+            self.steps.append((name, 0, "failed", f"{type(exc).__name__}: {exc}"))
             return None
 
     def finish(self) -> DataFrame:

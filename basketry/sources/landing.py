@@ -16,6 +16,7 @@ from basketry.sources.lake import path_exists
 from basketry.sources.landed import LANDED_TABLES, read_landed
 from basketry.sources.payloads import flatten_weather, latest_weather_fetch
 
+
 def with_lineage(df: DataFrame, source_system: str) -> DataFrame:
     """Add load time (UTC), source file, source system and a digest of the original values."""
     original = list(df.columns)
@@ -32,21 +33,23 @@ def bronze_load(spark: SparkSession, root: str, bronze_root: str, tables=LANDED_
                 source_system: str = "landing") -> DataFrame:
     """Copy every landed source into bronze with lineage; report rows per source.
 
-    A source that cannot be read or written is reported as failed and does not
-    stop the others.
+    The values of each source are read once; both counts come from the files' own
+    row counts. A source that cannot be read or written is reported as failed and
+    does not stop the others; ``load_report`` beside the tables keeps the reason.
     """
     report = []
     for name in tables:
+        target = f"{bronze_root.rstrip('/')}/{name}"
         try:
-            src = read_landed(spark, root, name)
-            rows_read = src.count()
-            target = f"{bronze_root.rstrip('/')}/{name}"
-            with_lineage(src, source_system).write.mode("overwrite").parquet(target)
-            rows_written = spark.read.parquet(target).count()
-            report.append((name, rows_read, rows_written, "loaded"))
-        except Exception:
-            report.append((name, 0, 0, "failed"))
-    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint, status string")
+            source = read_landed(spark, root, name)
+            with_lineage(source, source_system).write.mode("overwrite").parquet(target)
+            report.append((name, source.count(), spark.read.schema(source.schema).parquet(target).count(), "loaded", None))
+        except Exception as error:
+            report.append((name, 0, 0, "failed", str(error)))
+    kept = f"{bronze_root.rstrip('/')}/load_report"
+    rows = spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint, status string, reason string")
+    rows.write.mode("overwrite").parquet(kept)
+    return spark.read.parquet(kept).drop("reason")
 
 
 def line_rules() -> list[tuple[str, Column]]:
