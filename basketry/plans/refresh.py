@@ -4,13 +4,17 @@ The order lines are de-duplicated once and written to the run folder; every
 later step reads that table, so the line-level shuffle happens once per run
 instead of once per feature.  Each step writes its output table, and the run
 ends with a summary table and one run-log row (the input of the run-history
-and job-health queries).  A quality FAIL is reported but does not stop the run;
-a failing step is recorded and the run is marked failed.
+and job-health queries).  Steps that don't read from each other run at once.  A
+quality FAIL is reported but does not stop the run; a failing step is recorded,
+the steps that need its table are skipped, and the run is marked failed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,72 +41,106 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+@dataclass
+class Step:
+    """What became of one step: its table, if it was written, or why not."""
+
+    name: str
+    status: str
+    rows: int = 0
+    error: str | None = None
+    table: DataFrame | None = None
+
+
 class Run:
-    """Bookkeeping of one refresh run: step outputs, row counts and the run-log row."""
+    """One refresh run: steps that write a table each, and the run-log row.
 
-    def __init__(self, spark: SparkSession, pipeline: str):
+    A step starts as soon as the steps it reads from are done, so independent
+    steps share the cluster; with the FAIR scheduler each has a pool of its own.
+    """
+
+    def __init__(self, spark: SparkSession, pipeline: str, at_once: int = 4):
         self.spark = spark
         self.pipeline = pipeline
         self.run_id = uuid.uuid4().hex
         self.out = run_dir(spark, pipeline)
         self.started = _now()
-        self.steps: list[tuple[str, int, str, str | None]] = []
-
-    def write(self, name: str, build) -> DataFrame | None:
-        try:
-            df = build()
-            df.write.mode("overwrite").parquet(f"{self.out}/{name}")
-            saved = self.spark.read.parquet(f"{self.out}/{name}")
-            self.steps.append((name, saved.count(), "completed", None))
-            return saved
-        except Exception as exc:
-            self.steps.append((name, 0, "failed", f"{type(exc).__name__}: {exc}"))
-            return None
+        # Steps are begun in the order they are added, inputs first, so a waiting step never keeps its input from running.
+        self.workers = ThreadPoolExecutor(at_once)
+        self.added: list[Future[Step]] = []
+
+    def write(self, name: str, build: Callable[..., DataFrame], *inputs: Future[Step]) -> Future[Step]:
+        """Add a step that writes ``build(*tables)`` of its inputs; it is skipped if one of them wasn't written."""
+
+        def run() -> Step:
+            found = [step.result() for step in inputs]
+            missing = [step.name for step in found if step.table is None]
+            if missing:
+                return Step(name, "skipped", error=f"not written: {', '.join(missing)}")
+            self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            try:
+                build(*[step.table for step in found]).write.mode("overwrite").parquet(f"{self.out}/{name}")
+                saved = self.spark.read.parquet(f"{self.out}/{name}")
+                return Step(name, "completed", saved.count(), table=saved)
+            except Exception as error:
+                return Step(name, "failed", error=f"{type(error).__name__}: {error}")
+
+        self.added.append(self.workers.submit(run))
+        return self.added[-1]
 
     def finish(self) -> DataFrame:
+        """Wait for all steps, log the run and return its summary, one row per step in the order they were added."""
+        steps = [step.result() for step in self.added]
+        self.workers.shutdown()
         done = _now()
-        failed = [s for s in self.steps if s[2] == "failed"]
-        status = "failed" if failed else "completed"
+        unfinished = [s for s in steps if s.status != "completed"]
         log = self.spark.createDataFrame(
-            [(self.pipeline, self.run_id, self.started, done, status,
-              [s[0] for s in self.steps if s[2] == "completed"], [s[0] for s in failed],
-              [(s[0], s[1]) for s in self.steps], failed[0][3] if failed else None)],
+            [(self.pipeline, self.run_id, self.started, done, "failed" if unfinished else "completed",
+              [s.name for s in steps if s.status == "completed"], [s.name for s in unfinished],
+              [(s.name, s.rows) for s in steps], unfinished[0].error if unfinished else None)],
             RUN_LOG_SCHEMA,
         )
         log.write.mode("append").parquet(f"{run_dir(self.spark, 'run_log').rsplit('/run-', 1)[0]}/log")
         summary = self.spark.createDataFrame(
-            [(self.pipeline, self.run_id, n, rows, st, err) for n, rows, st, err in self.steps],
+            [(self.pipeline, self.run_id, s.name, s.rows, s.status, s.error) for s in steps],
             "pipeline_name string, run_id string, step string, rows_written bigint, status string, error string",
         )
         summary.write.mode("overwrite").parquet(f"{self.out}/summary")
         return self.spark.read.parquet(f"{self.out}/summary")
 
 
-def _shared_lines(run: Run, root: str) -> DataFrame:
-    saved = run.write("lines", lambda: unique_lines(read_lines(run.spark, root)))
-    return with_amounts(saved)
+def _daily_steps(run: Run, root: str) -> dict[str, Future[Step]]:
+    spark = run.spark
 
+    def product_features(lines: DataFrame) -> DataFrame:
+        return product_matrix_frame(spark, root, with_amounts(lines))
 
-def _daily_steps(run: Run, root: str) -> dict:
-    spark = run.spark
+    def customer_features(lines: DataFrame) -> DataFrame:
+        amounts = with_amounts(lines)
+        return customers.customer_matrix(
+            customers.rfm_scores(customers.rfm(amounts)), customers.customer_behaviour(amounts), customers.frequency_trend(amounts),
+            customers.current_customers(table(spark, root, "crm_customers")))
+
+    def inventory_features(lines: DataFrame) -> DataFrame:
+        amounts = with_amounts(lines)
+        return inventory.inventory_features(table(spark, root, "stock_positions"), amounts, products.abc_xyz_classes(amounts))
+
+    def inventory_scores(features: DataFrame) -> DataFrame:
+        return inventory.inventory_scores(features, anomaly_frame(spark, root, features))
+
+    def churn_scores(customer: DataFrame) -> DataFrame:
+        scored, _ = churn.fit_churn(churn_frame(spark, root, customer))
+        return scored.select("customer_id", "churn_probability",
+                             churn.risk_band(F.col("churn_probability")).alias("risk_band"), "in_holdout")
+
+    lines = run.write("lines", lambda: unique_lines(read_lines(spark, root)))
     run.write("quality_checks", lambda: standard_checks(spark, root))
-    lines = _shared_lines(run, root)
-    product = run.write("product_features", lambda: product_matrix_frame(spark, root, lines))
-    current = customers.current_customers(table(spark, root, "crm_customers"))
-    customer = run.write("customer_features", lambda: customers.customer_matrix(
-        customers.rfm_scores(customers.rfm(lines)), customers.customer_behaviour(lines),
-        customers.frequency_trend(lines), current))
-    features = run.write("inventory_features", lambda: inventory.inventory_features(
-        table(spark, root, "stock_positions"), lines, products.abc_xyz_classes(lines)))
-    if features is not None:
-        run.write("inventory_scores", lambda: inventory.inventory_scores(features, anomaly_frame(spark, root, features)))
-    if customer is not None:
-        def churn_scores():
-            scored, _ = churn.fit_churn(churn_frame(spark, root, customer))
-            return scored.select("customer_id", "churn_probability",
-                                 churn.risk_band(F.col("churn_probability")).alias("risk_band"), "in_holdout")
-        run.write("churn_scores", churn_scores)
-    run.write("sku_trends", lambda: demand.sku_trends(lines))
+    customer = run.write("customer_features", customer_features, lines)
+    product = run.write("product_features", product_features, lines)
+    features = run.write("inventory_features", inventory_features, lines)
+    run.write("churn_scores", churn_scores, customer)
+    run.write("inventory_scores", inventory_scores, features)
+    run.write("sku_trends", lambda lines: demand.sku_trends(with_amounts(lines)), lines)
     return {"lines": lines, "product": product, "customer": customer}
 
 
@@ -117,15 +155,14 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily run plus demand forecasts, customer segments and drift baselines."""
     run = Run(spark, "weekly_pipeline")
     shared = _daily_steps(run, root)
-    lines = shared["lines"]
-    run.write("demand_forecasts", lambda: forecast.demand_forecast(forecast.weekly_history(lines))[0])
-    customer = shared["customer"]
-    if customer is not None:
-        def segment_rows():
-            assigned, _, _ = segments.fit_segments(customer)
-            return segments.name_segments(assigned)[0]
-        run.write("customer_segments", segment_rows)
-        run.write("customer_baseline", lambda: drift_ops.profile(customer, "customer_features", "customer_id"))
-    if shared["product"] is not None:
-        run.write("product_baseline", lambda: drift_ops.profile(shared["product"], "product_features", "stock_code"))
+
+    def customer_segments(customer: DataFrame) -> DataFrame:
+        assigned, _, _ = segments.fit_segments(customer)
+        return segments.name_segments(assigned)[0]
+
+    run.write("customer_segments", customer_segments, shared["customer"])
+    run.write("demand_forecasts", lambda lines: forecast.demand_forecast(forecast.weekly_history(with_amounts(lines)))[0], shared["lines"])
+    for side, key in (("customer", "customer_id"), ("product", "stock_code")):
+        profile = lambda matrix, side=side, key=key: drift_ops.profile(matrix, f"{side}_features", key)
+        run.write(f"{side}_baseline", profile, shared[side])
     return run.finish()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,27 @@ def test_weekly_refresh_completes(spark, sf0001):
     assert all(r.status == "completed" for r in steps.values()), {k: v.error for k, v in steps.items()}
     assert {"quality_checks", "product_features", "customer_features", "inventory_scores", "churn_scores",
             "sku_trends", "demand_forecasts", "customer_segments", "product_baseline"} <= set(steps)
+
+
+def test_steps_wait_for_their_inputs_only(spark):
+    run = refresh.Run(spark, "made_up_pipeline", at_once=2)
+    begun, go = [], threading.Event()
+
+    def slow():
+        assert go.wait(60)
+        return spark.range(3)
+
+    def noted(name):
+        begun.append(name)
+        return spark.range(2)
+
+    first = run.write("first", slow)
+    free = run.write("free", lambda: noted("free"))
+    after = run.write("after", lambda rows: rows.union(rows), first)
+    broken = run.write("broken", lambda rows: rows.select("nothing"), free)
+    run.write("behind", lambda rows: rows, broken)
+    assert free.result(60).rows == 2 and begun == ["free"] and not first.done() and not after.done()
+    go.set()
+    summary = {r.step: r for r in run.finish().collect()}
+    assert [summary[k].status for k in ("first", "free", "after", "broken", "behind")] == ["completed", "completed", "completed", "failed", "skipped"]
+    assert summary["after"].rows_written == 6 and "nothing" in summary["broken"].error
