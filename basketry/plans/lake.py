@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import customers as cust
+from basketry.operators.audience import sample_audiences
 from basketry.plans.customers import customer_matrix_frame
 from basketry.plans.inputs import table
 from basketry.plans.matrices import product_matrix_frame
@@ -82,13 +83,11 @@ def source_freshness(spark: SparkSession, root: str, limits: dict[str, int] | No
 
 
 def campaign_audience(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Each campaign's audience by target segment, sampled by hash to a fraction, at least one customer.
+    """Each campaign's audience by target segment, sampled to a fraction, at least one customer.
 
     Customers are expanded to the segments they belong to ('all', 'active',
-    'Gold+' and their preferred category), so audiences come from an
-    equi-join on the segment; a campaign whose segment is empty falls back to
-    everyone.  The sample keeps a customer when a hash of (campaign, customer)
-    falls below the fraction, and the smallest hash when that keeps nobody.
+    'Gold+' and their preferred category); a campaign whose segment is empty falls
+    back to everyone. Only sampled customers are ever paired with a campaign.
     """
     current = cust.current_customers(table(spark, root, "crm_customers"))
     tier = cust.loyalty_tier(F.col("customer_lifetime_value_gbp"))
@@ -100,21 +99,15 @@ def campaign_audience(spark: SparkSession, root: str, fraction: float = 0.2, see
             F.when(tier.isin("Gold", "Platinum"), F.lit("Gold+")),
             F.col("preferred_category"),
         ))).alias("segment"),
-    )
+    ).distinct()
     sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("audience_size"))
     campaigns = table(spark, root, "campaign_sends").select("campaign_id", "target_segment").distinct()
     resolved = campaigns.join(sizes, campaigns["target_segment"] == sizes["segment"], "left").select(
         "campaign_id", "target_segment",
         F.when(F.col("audience_size").isNull(), F.lit("all")).otherwise(F.col("target_segment")).alias("segment"),
     )
-    pairs = members.join(F.broadcast(resolved), "segment").withColumn(
-        "_h", F.pmod(F.xxhash64("campaign_id", "customer_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0
-    )
-    sampled = pairs.filter(F.col("_h") < fraction)
-    fallback = pairs.groupBy("campaign_id").agg(F.min_by("customer_id", "_h").alias("customer_id"))
-    empty = fallback.join(sampled.select("campaign_id").distinct(), "campaign_id", "left_anti")
-    chosen = sampled.select("campaign_id", "customer_id").unionByName(empty)
-    return chosen.join(F.broadcast(resolved.select("campaign_id", "target_segment")), "campaign_id")
+    chosen = sample_audiences(members, resolved.select("campaign_id", "segment"), fraction, seed)
+    return chosen.join(resolved.select("campaign_id", "target_segment"), "campaign_id")
 
 
 # One-line description of every feature-matrix column, carried as column metadata.
