@@ -56,6 +56,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly in ``path``, by name; none if it doesn't exist."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in fs.listStatus(hadoop_path) if entry.isDirectory())
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """An empty file, which tells later runs how far this one came."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made itself."""
     hadoop_path, fs = _file_system(spark, path)
