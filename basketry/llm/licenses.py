@@ -71,6 +71,21 @@ TEMPLATES: list[tuple[str, str]] = [
         " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later"
         " version.",
     ),
+    ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or later."),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3 or later."),
+    *[
+        (
+            f"{short}-{version}-or-later",
+            f"{opening} you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free"
+            f" Software Foundation, either version {version.removesuffix('.0')} of the License, or (at your option) any later version.",
+        )
+        for short, version, opening, name in [
+            ("GPL", "2.0", "This program is free software;", "General Public License"),
+            ("LGPL", "2.1", "This library is free software;", "Lesser General Public License"),
+            ("LGPL", "3.0", "This library is free software:", "Lesser General Public License"),
+            ("AGPL", "3.0", "This program is free software:", "Affero General Public License"),
+        ]
+    ],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-2-Clause", f"{_BSD_OPENING} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
@@ -83,6 +98,8 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 #: Every template holds one of these; texts without any are not searched.
 CUES = r"licen[cs]e|permission|redistribut|public domain|free software|copyright"
@@ -92,10 +109,10 @@ MIN_SAVING = 0.35
 MAX_CHANGED = 0.2
 
 _CUE = re.compile(CUES, re.IGNORECASE)
-#: Words that tell one license from its sisters: versions and the elements of Creative Commons names.
-_TELLING = re.compile(r"\d|^by\b")
-#: Words of whole clauses that one license has and its sister lacks.
-_CLAUSE = re.compile(r"^(endorse|advertising)$")
+#: Words that tell one license from its sisters and must not be missing: versions and names.
+_TELLING = re.compile(r"\d|^by\b|^(mit|apache|bsd|gnu|mozilla)$")
+#: Words that one license has and its sister lacks, in its name or in a clause of its own.
+_CLAUSE = re.compile(r"^(endorse|advertising|lesser|affero|later)$|sharealike|noncommercial|noderiv")
 _TOKEN = re.compile(r"\w+(?:[.\-]\w+)*")
 #: Characters around a cue that are searched: a notice with comment marks and indents fits in.
 _REACH = 2 * max(len(text) for _, text in TEMPLATES)

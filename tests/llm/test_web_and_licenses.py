@@ -100,3 +100,28 @@ def test_whole_bsd_licenses(spark):
         (1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "BSD-3-Clause"), (4, "LicenseRef-BSD"), (5, "BSD-3-Clause"), (5, "BSD-2-Clause"),
     ]
     assert all(r.length > 1000 for r in rows if r.license != "LicenseRef-BSD")
+
+
+def test_sister_licenses_are_told_apart(spark):
+    # Real notices in their usual wording.
+    gnu = (
+        "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License as"
+        " published by the Free Software Foundation, either version {3} of the License, or (at your option) any later version."
+    )
+    texts = {
+        gnu.format("program", ";", "", "2"): ["GPL-2.0-or-later"],
+        gnu.format("program", ":", "", "3"): ["GPL-3.0-or-later"],
+        gnu.format("library", ";", "Lesser ", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("program", ":", "Lesser ", "3"): ["LGPL-3.0-or-later"],
+        gnu.format("program", ":", "Affero ", "3"): ["AGPL-3.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License, version 2 or later.": ["GPL-2.0-or-later"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": [],
+        "Released under the License.": [],
+    }
+    scanner = licenses.Scanner()
+    assert {text: [notice[0] for notice in scanner.notices(text)] for text in texts} == texts
