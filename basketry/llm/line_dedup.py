@@ -199,13 +199,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     one document stay.
     """
     gone = stored(repeated_lines(docs, min_words), "repeated-lines").withColumnRenamed("doc_id", "_id")
-    joined = docs.join(broadcast_below(gone, 2_000_000), F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
+    # Documents travel in a struct, so that their columns may have any names.
+    packed = docs.select(F.struct("*").alias("doc"))
+    joined = packed.join(broadcast_below(gone, 2_000_000), F.col("doc.doc_id") == F.col("_id"), "left")
+    text = F.col("doc.text")
+    lines = F.split(text, "\n")
     hit = lambda i: F.exists("gone", lambda block: (i >= block["start"]) & (i < block["end"]))
     left = F.filter(lines, lambda line, i: ~hit(i))
-    columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    kept = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n"))
     removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*columns, removed.cast("long").alias("lines_removed"))
+    cut = joined.select("doc", kept.alias("kept"), removed.cast("long").alias("removed"))
+    columns = [(cut["kept"] if c == "text" else cut["doc"][c]).alias(c) for c in docs.columns]
+    return cut.select(*columns, cut["removed"].alias("lines_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

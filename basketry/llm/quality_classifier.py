@@ -119,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample:
     by doc_id.
     """
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-    docs = docs.where("doc_id IS NOT NULL")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     if learn is not None:
         labels, docs = labels.where(learn), docs.where(learn)
     known = labels.agg(F.count(F.lit(1)), F.count(F.when(F.col("quality") == 1, 1))).first()

@@ -147,3 +147,10 @@ def test_one_row_stays_of_equal_texts_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
         assert sorted((r.text, r.doc_id) for r in drop(docs).collect()) == [(texts[0], 1), (texts[1], None), (texts[2], 1)]
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    line = "this made up line has more than eight words in it"
+    docs = spark.createDataFrame([(1, line, 7, "a"), (2, f"own\n{line}", 8, "b")], "doc_id long, text string, gone int, _id string")
+    rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, line, 7, "a", 0), (2, "own", 8, "b", 1)]
