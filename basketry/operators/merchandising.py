@@ -96,15 +96,36 @@ def stockout_losses(snapshots: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def title_words(title: Column) -> Column:
-    """The different words of a title: runs of letters and digits, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+    """The different words of a title, in order: runs of letters and digits, in lower case."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))))
+
+
+def titles_within(titles: DataFrame, offered: DataFrame) -> DataFrame:
+    """(_words, _offered): each title of ``titles`` with the titles of ``offered`` that have all its words.
+
+    Both sides are different lists of words. A title is looked up by its two
+    rarest words, and only where both are found the others are checked.
+    """
+    by_word = offered.select("_offered", F.explode("_offered").alias("_first"))
+    counts = by_word.groupBy("_first").agg(F.count(F.lit(1)).alias("_n"))
+    # A word that no offered title has drops out here, and with it each title that has it.
+    rarest = (
+        titles.select("_words", F.explode("_words").alias("_first"))
+        .join(counts, "_first")
+        .groupBy("_words")
+        .agg(F.array_sort(F.collect_list(F.struct("_n", "_first"))).alias("_by"))
+        .where(F.size("_by") == F.size("_words"))
+        .select("_words", F.col("_by")[0]["_first"].alias("_first"), F.get("_by", F.least(F.size("_by") - 1, F.lit(1)))["_first"].alias("_second"))
+    )
+    found = by_word.join(rarest.select("_first", "_second").distinct(), "_first").where(F.array_contains("_offered", F.col("_second")))
+    return found.join(rarest, ["_first", "_second"]).where(F.size(F.array_except("_words", "_offered")) == 0).select("_words", "_offered")
 
 
 def competitor_prices(catalogue: DataFrame, pages: DataFrame) -> DataFrame:
     """Own price of each product against new marketplace listings whose titles have all words of its title.
 
-    A product looks only at listings with its rarest word; the other words are
-    checked there. A listing found repeatedly counts as found last.
+    Titles with the same words are compared once, and equal prices under them
+    are counted together. A listing found repeatedly counts as found last.
     """
     found = pages.select("page_id", F.posexplode("item_summaries").alias("_at", "i")).where("i.itemId IS NOT NULL")
     latest = found.groupBy("i.itemId").agg(
@@ -114,9 +135,10 @@ def competitor_prices(catalogue: DataFrame, pages: DataFrame) -> DataFrame:
         ).alias("_last")
     )
     offers = cut_lineage(
-        latest.select("itemId", "_last.*")
+        latest.select("_last.*")
         .where((F.col("currency") == "GBP") & (F.col("price") > 0) & F.col("condition").rlike(r"(?i)^\s*new\s*$"))
-        .select("itemId", "price", title_words(F.col("title")).alias("_offered"))
+        .groupBy(title_words(F.col("title")).alias("_offered"), "price")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     own = cut_lineage(
         flatten_variants(catalogue)
@@ -124,26 +146,16 @@ def competitor_prices(catalogue: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min("price_gbp").alias("own_price_gbp"), F.max(title_words(F.col("title"))).alias("_words"))
     )
-    by_word = offers.select("itemId", "price", "_offered", F.explode("_offered").alias("_word"))
-    counts = by_word.groupBy("_word").agg(F.count(F.lit(1)).alias("_n"))
-    # A word that no listing has counts 0: its products have no offer and drop out of the next join.
-    rarest = (
-        own.select("product_id", F.explode("_words").alias("_word"))
-        .join(counts, "_word", "left")
-        .groupBy("product_id")
-        .agg(F.min_by("_word", F.struct(F.coalesce("_n", F.lit(0)), "_word")).alias("_word"))
+    matched = titles_within(own.select("_words").distinct(), offers.select("_offered").distinct())
+    asked = matched.join(offers, "_offered").groupBy("_words").agg(
+        F.sum("_n").alias("offers"),
+        F.min("price").alias("lowest_offer_gbp"),
+        F.percentile("price", 0.5, F.col("_n")).alias("median_offer_gbp"),
     )
-    matched = own.join(rarest, "product_id").join(by_word, "_word").where(F.size(F.array_except("_words", "_offered")) == 0)
     median = F.col("median_offer_gbp")
-    return (
-        matched.groupBy("product_id")
-        .agg(
-            F.max("own_price_gbp").alias("own_price_gbp"),
-            F.count(F.lit(1)).alias("offers"),
-            F.min("price").alias("lowest_offer_gbp"),
-            F.percentile("price", 0.5).alias("median_offer_gbp"),
-        )
-        .withColumn("price_gap_pct", 100 * (F.col("own_price_gbp") - median) / median)
+    return own.join(asked, "_words").select(
+        "product_id", "own_price_gbp", "offers", "lowest_offer_gbp", "median_offer_gbp",
+        (100 * (F.col("own_price_gbp") - median) / median).alias("price_gap_pct"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,13 @@ def test_unusual_days_are_marked(spark, sf001):
 def test_sales_anomalies_are_repeatable(spark, sf0001):
     first, again = (merchandising.sales_anomalies(spark, sf0001) for _ in range(2))
     assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_titles_are_found_in_titles_that_have_all_their_words(spark):
+    # Made-up titles of few words, so that each word is in many of them.
+    words = "a b c d e f g".split()
+    short = [list(w) for n in (1, 2, 3) for w in combinations(words, n)] + [["a", "x"], []]
+    long = [list(w) for n in (1, 4, 5) for w in combinations(words, n)] + [[]]
+    found = ops.titles_within(spark.createDataFrame([(w,) for w in short], "_words array<string>"), spark.createDataFrame([(w,) for w in long], "_offered array<string>"))
+    expected = [("".join(s), "".join(x)) for s in short for x in long if s and set(s) <= set(x)]
+    assert sorted(("".join(r._words), "".join(r._offered)) for r in found.collect()) == sorted(expected)
