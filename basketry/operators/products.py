@@ -212,26 +212,34 @@ def approx_price_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFram
                       F.col("_q")[2].alias("p90"))
 
 
-def approx_customer_reach(lines: DataFrame, relative_sd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_customer_reach(
+    lines: DataFrame, relative_sd: float = 0.01, exact_below: int = 200, sketch_from: int = 16_384
+) -> DataFrame:
     """Approximate distinct customers per SKU and month.
 
-    A HyperLogLog++ sketch per group is merged map-side, so the cost does not
-    depend on how many lines a SKU has.  Groups whose estimate is small are
-    then counted exactly from their distinct (group, customer) pairs, which are
-    few by construction, so small reach figures are exact.
+    A HyperLogLog++ sketch takes about 13 KB, however few customers it counts,
+    and every task holds one for each group that it meets. So only groups of at
+    least ``sketch_from`` lines are sketched: all sketches together stay smaller
+    than the lines. Other groups, and those whose estimate is below
+    ``exact_below``, are counted exactly.
     """
-    rows = lines.filter(
-        F.col("stock_code").isNotNull() & F.col("customer_id").isNotNull() & (F.col("quantity") > 0)
-    ).select("stock_code", F.trunc(F.to_date("invoice_date"), "month").alias("month_start"), "customer_id")
+    rows = cut_lineage(
+        lines.filter(
+            F.col("stock_code").isNotNull() & F.col("customer_id").isNotNull() & (F.col("quantity") > 0)
+        ).select("stock_code", F.trunc(F.to_date("invoice_date"), "month").alias("month_start"), "customer_id")
+    )
     keys = ["stock_code", "month_start"]
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("customer_id", relative_sd).alias("_approx"))
-    small = approx.filter(F.col("_approx") < exact_below).select(*keys)
+    busy = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= sketch_from).select(*keys)
+    sketched = cut_lineage(
+        rows.join(busy, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("approx_customers"))
+        .filter(F.col("approx_customers") >= exact_below)
+    )
     exact = (
-        rows.join(small, keys, "left_semi")
+        rows.join(sketched, keys, "left_anti")
         .distinct()
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("approx_customers")
+        .agg(F.count(F.lit(1)).cast("double").alias("approx_customers"))
     )
+    return exact.unionByName(sketched)

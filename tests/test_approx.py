@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from basketry.operators.products import approx_customer_reach
 from basketry.plans import products
 from tests.oracle import duck
 
@@ -45,3 +46,13 @@ def test_customer_reach_accuracy(spark, sf001):
             assert got[k] == c
         else:
             assert abs(got[k] - c) <= 0.05 * c
+
+
+def test_reach_is_exact_for_groups_with_few_lines_and_close_for_busy_ones(spark):
+    # Made-up sales: 40 SKUs, each bought by 1,000 customers of its own in one month.
+    rows = spark.range(40_000).selectExpr(
+        "concat('s', id % 40) AS stock_code", "concat('c', id) AS customer_id", "TIMESTAMP_NTZ'2024-05-06 07:08:09' AS invoice_date", "1L AS quantity"
+    )
+    assert {r.approx_customers for r in approx_customer_reach(rows).collect()} == {1000}
+    sketched = [r.approx_customers for r in approx_customer_reach(rows, sketch_from=1000).collect()]
+    assert len(sketched) == 40 and all(abs(n - 1000) <= 50 for n in sketched)
