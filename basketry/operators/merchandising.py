@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +16,15 @@ from basketry.functions.ordering import with_global_rank
 from basketry.functions.percentiles import exact_percentiles
 from basketry.operators.inventory import landed_cost
 from basketry.operators.lines import positive
+from basketry.operators.neighbours import Votes, nearest_items
 from basketry.sources.lake import cut_lineage
 from basketry.sources.payloads import flatten_variants
 
 #: Neighbours of a SKU that count toward a recommendation, and products recommended to a customer.
 NEIGHBOURS = 20
 OFFERED = 5
-#: Neighbour lists up to this many rows are sent to every task.
-BROADCAST_ROWS = 1_000_000
+#: Neighbours of SKUs up to this many, 16 bytes each, are sent to every task.
+SENT_NEIGHBOURS = 10_000_000
 
 #: What a sales day is judged by; each is compared with its usual range.
 UNUSUAL_FEATURES = ["units", "weekday_ratio", "cv_7d", "cv_28d"]
@@ -159,50 +164,57 @@ def competitor_prices(catalogue: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def product_recommendations(lines: DataFrame, neighbours: int = NEIGHBOURS, offered: int = OFFERED) -> DataFrame:
-    """The products to offer each customer next, from what customers with similar purchases own.
+def _offers_by_votes(owned: DataFrame, near: DataFrame, items: int, offered: int) -> DataFrame:
+    """(person, rank, candidate, _score), with the neighbours of all items in every task."""
+    found = near.select("item", "neighbour", "likeness").toArrow()
+    votes = owned.sparkSession.sparkContext.broadcast(Votes(*[found[c].to_numpy() for c in ("item", "neighbour", "likeness")], items))
 
-    Purchases are reduced to what each customer owns. Pairs of SKUs are counted
-    where they arise, so a shuffle carries at most one count per pair and task:
-    their number is bounded by the catalogue, not by the customers. Scores are
-    summed in millionths, which makes ties exact.
-    """
-    kept = positive(lines).where("customer_id IS NOT NULL AND stock_code IS NOT NULL AND NOT is_return")
-    owned = cut_lineage(kept.select("customer_id", "stock_code").distinct())
-    owners = owned.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
-    baskets = owned.groupBy("customer_id").agg(F.array_sort(F.collect_list("stock_code")).alias("held"))
-    pairs = (
-        baskets.select("held", F.posexplode("held").alias("_at", "a"))
-        .select("a", F.explode(F.slice("held", F.col("_at") + 2, F.size("held"))).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("both"))
-    )
-    likeness = F.round(1_000_000 * F.col("both") / F.sqrt(F.col("n_a") * F.col("n_b"))).cast("long")
-    alike = cut_lineage(
-        pairs.join(owners.select(F.col("stock_code").alias("a"), F.col("n").alias("n_a")), "a")
-        .join(owners.select(F.col("stock_code").alias("b"), F.col("n").alias("n_b")), "b")
-        .select("a", "b", likeness.alias("likeness"))
-        .where("likeness > 0")
-    )
-    nearest = Window.partitionBy("stock_code").orderBy(F.desc("likeness"), "neighbour")
-    near = cut_lineage(
-        alike.select(F.col("a").alias("stock_code"), F.col("b").alias("neighbour"), "likeness")
-        .unionByName(alike.select(F.col("b").alias("stock_code"), F.col("a").alias("neighbour"), "likeness"))
-        .withColumn("_rank", F.row_number().over(nearest))
-        .where(F.col("_rank") <= neighbours)
-        .select(F.col("stock_code").alias("candidate"), F.col("neighbour").alias("stock_code"), "likeness")
-    )
-    near = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
-    # Owned SKUs join the sums as rows of their own, which tells candidates from possessions without another join.
-    votes = owned.join(near, "stock_code").select("customer_id", F.col("candidate").alias("stock_code"), "likeness", F.lit(False).alias("_owned"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [votes.value.best(held.values.to_numpy(), offered) for held in batch["held"]]
+            sizes = [len(candidates) for candidates, _ in best]
+            yield pa.RecordBatch.from_pydict({
+                "person": pa.array(np.repeat(batch["person"].to_numpy(), sizes)),
+                "rank": pa.array(np.concatenate([np.arange(1, n + 1) for n in sizes] or [[]]).astype(np.int32)),
+                "candidate": pa.array(np.concatenate([c for c, _ in best] or [[]]).astype(np.int64)),
+                "_score": pa.array(np.concatenate([s for _, s in best] or [[]]).astype(np.int64)),
+            })
+
+    held = owned.groupBy("person").agg(F.collect_list("item").alias("held"))
+    return held.mapInArrow(run, "person long, rank int, candidate long, _score long")
+
+
+def _offers_by_join(owned: DataFrame, near: DataFrame, offered: int) -> DataFrame:
+    """The same from joins, for catalogues whose neighbours don't fit into a task."""
+    votes = near.select(F.col("neighbour").alias("item"), F.col("item").alias("candidate"), "likeness")
+    # What is owned joins the sums as rows of their own, which tells candidates from possessions.
     scores = (
-        votes.unionByName(owned.select("*", F.lit(0).cast("long").alias("likeness"), F.lit(True).alias("_owned")))
-        .groupBy("customer_id", "stock_code")
+        owned.join(votes, "item").select("person", "candidate", "likeness", F.lit(False).alias("_owned"))
+        .unionByName(owned.select("person", F.col("item").alias("candidate"), F.lit(0).cast("long").alias("likeness"), F.lit(True).alias("_owned")))
+        .groupBy("person", "candidate")
         .agg(F.sum("likeness").alias("_score"), F.max("_owned").alias("_owned"))
         .where("NOT _owned")
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("_score"), "stock_code")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offered).select(
+    best = Window.partitionBy("person").orderBy(F.desc("_score"), "candidate")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offered).select("person", "rank", "candidate", "_score")
+
+
+def product_recommendations(lines: DataFrame, neighbours: int = NEIGHBOURS, offered: int = OFFERED, sent: int = SENT_NEIGHBOURS) -> DataFrame:
+    """The products to offer each customer next, from what customers with similar purchases own.
+
+    Purchases are reduced to what each customer owns. Up to ``sent`` neighbours
+    of SKUs are sent to every task, which then looks only at the SKUs that can be
+    among a customer's best. Scores are summed in millionths, which makes ties exact.
+    """
+    kept = positive(lines).where("customer_id IS NOT NULL AND stock_code IS NOT NULL AND NOT is_return")
+    named = cut_lineage(kept.select("customer_id", "stock_code").distinct())
+    numbered = lambda df, by, name: cut_lineage(with_global_rank(df, [F.col(by)], name).withColumn(name, F.col(name) - 1))
+    people = numbered(named.select("customer_id").distinct(), "customer_id", "person")
+    items = numbered(named.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")), "stock_code", "item")
+    owned = cut_lineage(named.join(people, "customer_id").join(items, "stock_code").select("person", "item"))
+    near = cut_lineage(nearest_items(owned, items.select("item", "n"), neighbours))
+    top = _offers_by_votes(owned, near, items.count(), offered) if near.count() <= sent else _offers_by_join(owned, near, offered)
+    return top.join(people, "person").join(items.withColumnRenamed("item", "candidate"), "candidate").select(
         "customer_id", "rank", "stock_code", (F.col("_score") / 1_000_000).alias("score")
     )
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+import random
+from collections import Counter
+from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import merchandising as ops
+from basketry.operators import neighbours
 from basketry.plans import loyalty, merchandising
 from basketry.plans.inputs import lines
 from tests.oracle import assert_same, duck
@@ -69,3 +74,38 @@ def test_titles_are_found_in_titles_that_have_all_their_words(spark):
     found = ops.titles_within(spark.createDataFrame([(w,) for w in short], "_words array<string>"), spark.createDataFrame([(w,) for w in long], "_offered array<string>"))
     expected = [("".join(s), "".join(x)) for s in short for x in long if s and set(s) <= set(x)]
     assert sorted(("".join(r._words), "".join(r._offered)) for r in found.collect()) == sorted(expected)
+
+
+def test_nearest_items_over_all_pairs(spark, monkeypatch):
+    # Made-up owners: one has everything, the others a few items each.
+    monkeypatch.setattr(neighbours, "BLOCK_ITEMS", 7)
+    draw = random.Random(3)
+    holds = [set(range(90))] + [set(draw.choices(range(90), k=draw.randrange(1, 12))) for _ in range(3000)]
+    owned = spark.createDataFrame([(p, i) for p, held in enumerate(holds) for i in held], "person long, item long")
+    n = Counter(i for held in holds for i in held)
+    both = Counter(pair for held in holds for pair in permutations(held, 2))
+    expected = []
+    for a in range(90):
+        like = lambda b: math.floor(1e6 * both[a, b] / math.sqrt(n[a] * n[b]) + 0.5)
+        expected += [(a, b, like(b)) for b in sorted(set(range(90)) - {a}, key=lambda b: (-like(b), b))[:5]]
+    found = neighbours.nearest_items(owned, spark.createDataFrame(list(n.items()), "item long, n long"), 5)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_recommendations_do_not_depend_on_where_scores_are_summed(spark, odd):
+    sent, joined = (ops.product_recommendations(lines(spark, odd), sent=n) for n in (10**6, 0))
+    assert sent.count() > 0 and sent.exceptAll(joined).count() == joined.exceptAll(sent).count() == 0
+
+
+def test_best_votes_are_found_without_looking_at_all():
+    draw = np.random.default_rng(4)
+    near = {(i, int(j)): int(draw.integers(1, 50)) for i in range(400) for j in draw.zipf(1.3, 12) % 400 if i != j}
+    item, neighbour = np.array(list(near)).T
+    votes = neighbours.Votes(item, neighbour, np.array(list(near.values())), 400)
+    for size in (1, 3, 30, 390, 400):
+        held = draw.permutation(400)[:size]
+        scores = Counter()
+        for (i, j), likeness in near.items():
+            scores[i] += likeness * (j in held and i not in held)
+        expected = sorted(((-n, i) for i, n in scores.items() if n))[:5]
+        assert [(-s, i) for i, s in zip(*votes.best(held, 5, looked_at=1))] == expected
