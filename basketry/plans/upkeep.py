@@ -12,6 +12,7 @@ from basketry.plans.lake import retail_lines_landing
 from basketry.sources.lake import run_dir
 from basketry.sources.landed import read_lines
 from basketry.sources.partitions import TARGET_BYTES, compact, partition_files
+from basketry.sources.readers import few_partitions_per_task
 
 
 def daily_sales_mart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -31,11 +32,12 @@ FROM amt WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3
 def append_by_landing_month(spark: SparkSession, accepted: DataFrame, path: str) -> None:
     """Write accepted order lines by invoice year, in one append per month in which they landed."""
     months = f"{path}-by-month"
-    accepted.withColumn("_month", month_start("ingested_at")).write.partitionBy("_month").parquet(months)
-    landed = spark.read.parquet(months)
-    for row in landed.select("_month").distinct().orderBy("_month").collect():
-        month = landed.where(F.col("_month").eqNullSafe(F.lit(row["_month"]))).drop("_month")
-        month.withColumn("invoice_year", F.year("invoice_date")).write.mode("append").partitionBy("invoice_year").parquet(path)
+    with few_partitions_per_task(spark):
+        accepted.withColumn("_month", month_start("ingested_at")).write.partitionBy("_month").parquet(months)
+        landed = spark.read.parquet(months)
+        for row in landed.select("_month").distinct().orderBy("_month").collect():
+            month = landed.where(F.col("_month").eqNullSafe(F.lit(row["_month"]))).drop("_month")
+            month.withColumn("invoice_year", F.year("invoice_date")).write.mode("append").partitionBy("invoice_year").parquet(path)
 
 
 def table_compaction(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.sources.lake import folders_in, leave_mark, path_exists, remove_made
-from basketry.sources.readers import sink_partitioned
+from basketry.sources.readers import few_partitions_per_task, sink_partitioned
 
 TARGET_BYTES = 128 << 20
 ROWS_PER_FILE = 5_000_000
@@ -32,7 +32,8 @@ def _put_in_place(spark: SparkSession, staged: str, path: str, columns: Sequence
     numbered = rows.join(F.broadcast(files), _same(rows, files, columns)).select(
         *[rows[c] for c in rows.columns], F.pmod(F.xxhash64(F.monotonically_increasing_id()), "files").alias("_file")
     )
-    sink_partitioned(numbered.repartition(*columns, "_file").drop("_file"), path, columns)
+    with few_partitions_per_task(spark):
+        sink_partitioned(numbered.repartition(*columns, "_file").drop("_file"), path, columns)
     leave_mark(spark, f"{staged}/replaced")
 
 

@@ -8,7 +8,8 @@ present (dynamic partition overwrite), or write raw NDJSON keeping NULL fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 # Keys under which a JSON document may hold its list of records, tried in order.
 RECORD_KEYS = ("results", "data", "records", "items")
+#: Files that a task of a partitioned write may keep open.
+OPEN_FILES = 100
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -67,6 +70,21 @@ def sink_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+@contextmanager
+def few_partitions_per_task(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes in this block keep a file open per partition instead of sorting each task's rows first.
+
+    For tasks with up to ``OPEN_FILES`` partitions; rows of a task beyond these are sorted.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def sink_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write partitioned by ``partition_cols``, replacing only the partitions present; others stay."""
     (
