@@ -15,6 +15,7 @@ from basketry.functions.keys import row_hash
 from basketry.sources.lake import path_exists
 from basketry.sources.landed import LANDED_TABLES, read_landed
 from basketry.sources.payloads import flatten_weather, latest_weather_fetch
+from basketry.sources.readers import few_partitions_per_task, sink_partitioned
 
 
 def with_lineage(df: DataFrame, source_system: str) -> DataFrame:
@@ -81,13 +82,8 @@ def land_order_lines(lines: DataFrame, accepted_path: str, quarantine_path: str,
     tagged = with_lineage(lines, source_system).withColumn("_reject_reason", reject_reason())
     accepted = tagged.filter(F.col("_reject_reason").isNull()).drop("_reject_reason")
     rejected = tagged.filter(F.col("_reject_reason").isNotNull())
-    (
-        accepted.withColumn("invoice_year", F.year("invoice_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("invoice_year")
-        .parquet(accepted_path)
-    )
+    with few_partitions_per_task(lines.sparkSession):
+        sink_partitioned(accepted.withColumn("invoice_year", F.year("invoice_date")), accepted_path, ["invoice_year"])
     rejected.write.mode("append").parquet(quarantine_path)
 
 
