@@ -92,8 +92,12 @@ def test_nearest_items_over_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-def test_recommendations_do_not_depend_on_where_scores_are_summed(spark, odd):
-    sent, joined = (ops.product_recommendations(lines(spark, odd), sent=n) for n in (10**6, 0))
+def test_recommendations_do_not_depend_on_where_scores_are_summed(spark):
+    # Made-up purchases of 60 SKUs by 300 customers.
+    draw = random.Random(6)
+    rows = [(f"c{draw.randrange(300)}", f"s{int(60 * draw.random() ** 2)}", 1, False) for _ in range(2000)]
+    bought = spark.createDataFrame(rows, "customer_id string, stock_code string, quantity long, is_return boolean")
+    sent, joined = (ops.product_recommendations(bought, sent=n) for n in (10**6, 0))
     assert sent.count() > 0 and sent.exceptAll(joined).count() == joined.exceptAll(sent).count() == 0
 
 
