@@ -2,9 +2,9 @@
 
 Per-customer features are grouped aggregates with partial aggregation.  The
 two global orderings (frequency and monetary ranks) use the range-partitioned
-rank helper, and the purchase-interval feature finds consecutive invoice
-dates with chunked windows, so a customer account holding a large share of
-invoices does not land in a single task.
+rank helper, and the purchase-interval feature orders one row per customer and
+day, so a customer account holding a large share of invoices does not land in a
+single task.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from basketry.functions.calendar import season_of, whole_days_between
 from basketry.functions.frames import attach_scalars, first_per_key
 from basketry.functions.keys import surrogate_key
-from basketry.functions.ordering import with_global_rank, with_previous_in_order
+from basketry.functions.ordering import with_global_rank
 from basketry.functions.money import SUM
-from basketry.sources.lake import cut_lineage
 
 
 def latest_day(lines: DataFrame) -> DataFrame:
@@ -83,31 +82,37 @@ def rfm_scores(r: DataFrame) -> DataFrame:
 
 
 def customer_behaviour(lines: DataFrame) -> DataFrame:
-    """Basket size, breadth, channel, purchase interval and favourite season per known customer."""
-    known = cut_lineage(
-        lines.filter(F.col("customer_id").isNotNull()).select(
-            "customer_id", "invoice_no", "invoice_date", "quantity", "category", "channel", "_net"
-        )
-    )
+    """Basket size, breadth, channel, purchase interval and favourite season per known customer.
+
+    Reads ``lines`` several times, so they should be materialised.
+    """
+    known = lines.filter(F.col("customer_id").isNotNull())
     baskets = (
         known.groupBy("customer_id", "invoice_no")
         .agg(F.sum("quantity").alias("_units"))
         .groupBy("customer_id")
         .agg(F.avg("_units").alias("avg_basket_size"))
     )
-    simple = known.groupBy("customer_id").agg(
-        F.countDistinct("category").cast("long").alias("category_breadth"),
-        F.mode("channel", True).alias("preferred_channel"),
+    breadth = known.select("customer_id", "category").distinct().groupBy("customer_id").agg(
+        F.count("category").alias("category_breadth")
+    )
+    # The most frequent channel, the first by name among equals; NULL only if there is no other.
+    usual = F.struct(F.col("channel").isNull(), -F.col("_lines"), F.col("channel"))
+    channels = (
+        known.groupBy("customer_id", "channel").agg(F.count(F.lit(1)).alias("_lines"))
+        .groupBy("customer_id").agg(F.min_by("channel", usual).alias("preferred_channel"))
     )
-    dates = known.select("customer_id", "invoice_date").distinct()
-    paired = with_previous_in_order(
-        dates, keys=["customer_id"], order=["invoice_date"],
-        chunk=F.date_trunc("hour", F.col("invoice_date")), values=["invoice_date"],
+    # Purchases of one day are never a whole day apart: each day needs only its first and last time and their number.
+    days = (
+        known.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
+        .groupBy("customer_id", F.to_date("invoice_date").alias("_day"))
+        .agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"), F.count(F.lit(1)).alias("_times"))
     )
+    before = F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day"))
     gaps = (
-        paired.filter(F.col("prev_invoice_date").isNotNull())
+        days.withColumn("_gap", whole_days_between(before, F.col("_first")))
         .groupBy("customer_id")
-        .agg(F.avg(whole_days_between(F.col("prev_invoice_date"), F.col("invoice_date"))).alias("avg_days_between_orders"))
+        .agg((F.coalesce(F.sum("_gap"), F.lit(0)) / F.nullif(F.sum("_times") - 1, F.lit(0))).alias("avg_days_between_orders"))
     )
     seasons = known.groupBy("customer_id", season_of("invoice_date").alias("_season")).agg(
         F.sum("_net").alias("_rev")
@@ -120,7 +125,8 @@ def customer_behaviour(lines: DataFrame) -> DataFrame:
         .select("customer_id", F.col("_season").alias("preferred_season"))
     )
     return (
-        baskets.join(simple, "customer_id")
+        baskets.join(breadth, "customer_id")
+        .join(channels, "customer_id")
         .join(gaps, "customer_id", "left")
         .join(favourite, "customer_id", "left")
         .select("customer_id", "avg_basket_size", "category_breadth", "preferred_channel",
@@ -137,9 +143,11 @@ def frequency_trend(lines: DataFrame, recent_days: int = 90) -> DataFrame:
     prior = (F.col("_day") >= F.date_sub("_ref", 2 * recent_days)) & (
         F.col("_day") <= F.date_sub("_ref", recent_days + 1)
     )
-    agg = tagged.groupBy("customer_id").agg(
-        F.countDistinct(F.when(recent, F.col("invoice_no"))).alias("recent_invoices"),
-        F.countDistinct(F.when(prior, F.col("invoice_no"))).alias("prior_invoices"),
+    invoices = tagged.groupBy("customer_id", "invoice_no").agg(F.max(recent).alias("_recent"), F.max(prior).alias("_prior"))
+    numbered = F.col("invoice_no").isNotNull()
+    agg = invoices.groupBy("customer_id").agg(
+        F.count_if(numbered & F.col("_recent")).alias("recent_invoices"),
+        F.count_if(numbered & F.col("_prior")).alias("prior_invoices"),
     )
     r, p = F.col("recent_invoices"), F.col("prior_invoices")
     label = F.when(r > 1.1 * p, "increasing").when(r < 0.9 * p, "declining").otherwise("stable")

@@ -57,13 +57,11 @@ def product_seasonality(window_lines: DataFrame, cv_threshold: float = 0.3) -> D
 
 
 def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
-    """Twelve-month units, revenue, price variation, orders, customers, returns and margin per SKU."""
-    all_window = cut_lineage(
-        twelve_month_window(lines).select(
-            "invoice_no", "line_no", "stock_code", "invoice_date", "quantity", "unit_price_gbp", "customer_id", "is_return",
-            "category", "brand", "_net",
-        )
-    )
+    """Twelve-month units, revenue, price variation, orders, customers, returns and margin per SKU.
+
+    Reads ``lines`` several times, so they should be materialised.
+    """
+    all_window = twelve_month_window(lines)
     window = all_window.filter(F.col("stock_code").isNotNull())
     pos = F.col("quantity") > 0
     pos_price = F.when(pos, F.col("unit_price_gbp"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.frames import attach_scalars
 from basketry.operators import churn
 from basketry.operators import customers as ops
-from basketry.plans.inputs import LINES_SQL, lines, lines_with_amounts, table
+from basketry.plans.inputs import CUSTOMER_COLUMNS, LINES_SQL, lines, lines_with_amounts, prepared_lines, table
 from basketry.sources.lake import cut_lineage
 
 
@@ -46,7 +46,7 @@ SELECT * FROM rfm
 
 
 def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
-    return ops.customer_behaviour(lines_with_amounts(spark, root))
+    return ops.customer_behaviour(cut_lineage(lines_with_amounts(spark, root).select(*CUSTOMER_COLUMNS)))
 
 
 BEHAVIOUR_SQL = """
@@ -134,14 +134,14 @@ SELECT * FROM eng
 """
 
 
-def customer_matrix_frame(spark: SparkSession, root: str) -> DataFrame:
+def customer_matrix_frame(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """The customer matrix, materialised once so that models iterating over it do not rebuild it."""
-    amounts = lines_with_amounts(spark, root)
-    scores = ops.rfm_scores(ops.rfm(amounts))
+    if lines is None:
+        with prepared_lines(spark, root, *CUSTOMER_COLUMNS) as prepared:
+            return customer_matrix_frame(spark, root, prepared)
+    scores = ops.rfm_scores(ops.rfm(lines))
     current = ops.current_customers(table(spark, root, "crm_customers"))
-    return cut_lineage(
-        ops.customer_matrix(scores, ops.customer_behaviour(amounts), ops.frequency_trend(amounts), current)
-    )
+    return cut_lineage(ops.customer_matrix(scores, ops.customer_behaviour(lines), ops.frequency_trend(lines), current))
 
 
 def customer_matrix(spark: SparkSession, root: str) -> DataFrame:

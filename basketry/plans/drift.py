@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.calendar import ntz
 from basketry.operators import drift as ops
 from basketry.plans.inputs import LINES_SQL, lines_with_amounts
-from basketry.plans.matrices import customer_matrix_frame, product_matrix_frame
+from basketry.plans.matrices import both_matrix_frames
 from basketry.sources.lake import run_dir
 
 CUTOFF = "2024-01-01 00:00:00"
@@ -46,10 +46,8 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
 def baseline_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile both feature matrices, persist the profile and a full snapshot of each matrix."""
     out = run_dir(spark, "drift_baselines")
-    matrices = {
-        "product_features": (product_matrix_frame(spark, root), "stock_code"),
-        "customer_features": (customer_matrix_frame(spark, root), "customer_id"),
-    }
+    products, customers = both_matrix_frames(spark, root)
+    matrices = {"product_features": (products, "stock_code"), "customer_features": (customers, "customer_id")}
     profiles = []
     for name, (df, key) in matrices.items():
         df.write.mode("overwrite").parquet(f"{out}/snapshot/{name}")

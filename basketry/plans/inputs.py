@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.lines import unique_lines, with_amounts
+from basketry.sources.lake import kept_table
 from basketry.sources.landed import read_landed, read_lines
 
+#: What the feature matrices read of the order lines.
+CUSTOMER_COLUMNS = ["invoice_no", "customer_id", "invoice_date", "quantity", "is_return", "category", "channel", "_net"]
+PRODUCT_COLUMNS = [
+    "invoice_no", "line_no", "stock_code", "invoice_date", "quantity", "unit_price_gbp", "discount_pct", "customer_id",
+    "is_return", "category", "brand", "_net",
+]
+
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines, one row per (invoice_no, line_no)."""
@@ -18,6 +28,11 @@ def lines_with_amounts(spark: SparkSession, root: str) -> DataFrame:
     return with_amounts(lines(spark, root))
 
 
+def prepared_lines(spark: SparkSession, root: str, *columns: str) -> AbstractContextManager[DataFrame]:
+    """These columns of the lines with amounts, de-duplicated once for all features that are built in the block."""
+    return kept_table(lines_with_amounts(spark, root).select(*dict.fromkeys(columns)))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_landed(spark, root, name)
 

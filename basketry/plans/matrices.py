@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import demand, inventory, products
 from basketry.plans.customers import customer_matrix_frame
-from basketry.plans.inputs import lines_with_amounts, table
+from basketry.plans.inputs import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, prepared_lines, table
 from basketry.sources.lake import cut_lineage
 
 
 def product_matrix_frame(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """Twelve-month product features joined to price, sparsity and inventory features by SKU."""
-    amounts = lines if lines is not None else lines_with_amounts(spark, root)
-    feats = products.product_features(amounts, table(spark, root, "sku_costs"))
-    price = products.price_features(amounts).select(
+    if lines is None:
+        with prepared_lines(spark, root, *PRODUCT_COLUMNS) as prepared:
+            return product_matrix_frame(spark, root, prepared)
+    feats = products.product_features(lines, table(spark, root, "sku_costs"))
+    price = products.price_features(lines).select(
         "stock_code", "price_band", "median_price", "promo_share", "avg_promo_discount"
     )
-    weeks = demand.weekly_units(amounts)
+    weeks = demand.weekly_units(lines)
     sparse = demand.sparse_demand(weeks, weeks).select("stock_code", "is_sparse")
-    classes = products.abc_xyz_classes(amounts)
-    inv = inventory.inventory_features(table(spark, root, "stock_positions"), amounts, classes).select(
+    classes = products.abc_xyz_classes(lines)
+    inv = inventory.inventory_features(table(spark, root, "stock_positions"), lines, classes).select(
         "sku_id", "days_cover", "stockout_probability", "abc_class", "xyz_class"
     ).withColumnRenamed("sku_id", "stock_code")
     return cut_lineage(
@@ -30,6 +32,12 @@ def product_matrix_frame(spark: SparkSession, root: str, lines: DataFrame | None
     )
 
 
+def both_matrix_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The product and the customer matrix, built from the same prepared lines."""
+    with prepared_lines(spark, root, *PRODUCT_COLUMNS, *CUSTOMER_COLUMNS) as lines:
+        return product_matrix_frame(spark, root, lines), customer_matrix_frame(spark, root, lines)
+
+
 def product_matrix(spark: SparkSession, root: str) -> DataFrame:
     return product_matrix_frame(spark, root)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import products as ops
-from basketry.plans.inputs import LINES_SQL, lines, lines_with_amounts, table
+from basketry.plans.inputs import LINES_SQL, PRODUCT_COLUMNS, lines, lines_with_amounts, table
+from basketry.sources.lake import cut_lineage
 
 
 def product_features(spark: SparkSession, root: str) -> DataFrame:
-    return ops.product_features(lines_with_amounts(spark, root), table(spark, root, "sku_costs"))
+    window = ops.twelve_month_window(lines_with_amounts(spark, root).select(*PRODUCT_COLUMNS))
+    return ops.product_features(cut_lineage(window), table(spark, root, "sku_costs"))
 
 
 # DuckDB: the twelve-month window of lines.
