@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions.calendar import ntz
 from basketry.operators import quality as dq
 from basketry.plans.inputs import table
-from basketry.plans.matrices import customer_matrix, product_matrix
+from basketry.plans.matrices import both_matrix_frames
 from basketry.sources.landed import LANDED_TABLES
 from basketry.sources.lake import run_dir
 from basketry.sources.payloads import flatten_variants
@@ -167,9 +167,10 @@ CUSTOMER_MATRIX_COLUMNS = [
 
 
 def dq_output_contract(spark: SparkSession, root: str) -> DataFrame:
+    products, customers = both_matrix_frames(spark, root)
     return dq.union_all([
-        dq.output_contract(product_matrix(spark, root), "product_matrix", PRODUCT_MATRIX_COLUMNS),
-        dq.output_contract(customer_matrix(spark, root), "customer_matrix", CUSTOMER_MATRIX_COLUMNS),
+        dq.output_contract(products, "product_matrix", PRODUCT_MATRIX_COLUMNS),
+        dq.output_contract(customers, "customer_matrix", CUSTOMER_MATRIX_COLUMNS),
     ])
 
 
