@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators import customers as cust
 from basketry.operators.audience import sample_audiences
-from basketry.plans.customers import customer_matrix_frame
 from basketry.plans.inputs import table
-from basketry.plans.matrices import product_matrix_frame
+from basketry.plans.matrices import both_matrix_frames
 from basketry.sources import landing
 from basketry.sources.landed import LANDED_TABLES, read_lines, schema_of
 from basketry.sources.lake import path_exists, run_dir
@@ -198,7 +197,8 @@ def load_feature_matrix(spark: SparkSession, store: str, name: str) -> DataFrame
 def feature_store_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build and persist both feature matrices with manifests; one row per matrix."""
     store = run_dir(spark, "feature_store")
-    m1 = save_feature_matrix(spark, product_matrix_frame(spark, root), store, "product_features")
-    m2 = save_feature_matrix(spark, customer_matrix_frame(spark, root), store, "customer_features")
+    products, customers = both_matrix_frames(spark, root)
+    m1 = save_feature_matrix(spark, products, store, "product_features")
+    m2 = save_feature_matrix(spark, customers, store, "customer_features")
     return m1.unionByName(m2).select("matrix_name", "row_count", "column_count")
 
