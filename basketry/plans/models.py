@@ -14,9 +14,9 @@ from basketry.operators.demand import sku_trends
 from basketry.operators.lines import unique_lines, with_amounts
 from basketry.plans.customers import MATRIX_SQL, customer_matrix_frame
 from basketry.plans.forecasting import forecasts
-from basketry.plans.inputs import lines, table
+from basketry.plans.inputs import CUSTOMER_COLUMNS, lines, table
 from basketry.plans.matrices import product_matrix_frame
-from basketry.sources.lake import cut_lineage, run_dir
+from basketry.sources.lake import cut_lineage, kept_table, run_dir
 from basketry.sources.models import model_of_run, newest_model, record_model
 
 ANOMALY_COLUMNS = [
@@ -119,11 +119,11 @@ def prediction_drift(spark: SparkSession, root: str, cutoff: str = "2024-01-01")
     current_frame = churn_frame(spark, root)
     current_scores, model = churn.fit_churn(current_frame)
     early_lines = table(spark, root, "retail_lines").filter(F.col("invoice_date") < before)
-    amounts = with_amounts(unique_lines(early_lines))
     crm = cust.current_customers(table(spark, root, "crm_customers").filter(F.col("updated_at") < before))
     early_sends = table(spark, root, "campaign_sends").filter(F.col("sent_date") < before)
-    early_matrix = cut_lineage(cust.customer_matrix(
-        cust.rfm_scores(cust.rfm(amounts)), cust.customer_behaviour(amounts), cust.frequency_trend(amounts), crm))
+    with kept_table(with_amounts(unique_lines(early_lines)).select(*CUSTOMER_COLUMNS)) as amounts:
+        early_matrix = cut_lineage(cust.customer_matrix(
+            cust.rfm_scores(cust.rfm(amounts)), cust.customer_behaviour(amounts), cust.frequency_trend(amounts), crm))
     baseline_scores = churn.score_with(model, churn_frame(spark, root, early_matrix, early_sends))
     both = baseline_scores.withColumn("_side", F.lit(drift_ops.BASELINE)).unionByName(
         current_scores.select(*baseline_scores.columns).withColumn("_side", F.lit(drift_ops.CURRENT)))
