@@ -29,17 +29,17 @@ DISTRIBUTION_FEATURES = ["recency_days", "frequency", "monetary", "avg_order_val
 
 # -- customer segments ----------------------------------------------------------
 
-def segment_frames(spark: SparkSession, root: str):
-    matrix = customer_matrix_frame(spark, root)
+def segment_frames(spark: SparkSession, root: str, matrix: DataFrame | None = None):
+    matrix = matrix if matrix is not None else customer_matrix_frame(spark, root)
     assigned, model, scaling = segments.fit_segments(matrix)
     named, profiles = segments.name_segments(assigned)
     return named, profiles, model, scaling, matrix
 
 
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+def customer_segments(spark: SparkSession, root: str, matrix: DataFrame | None = None) -> DataFrame:
     """Segment customers; persist the segment profile, centroids and scaling; return assignments."""
     out = run_dir(spark, "segments")
-    named, profiles, model, scaling, _ = segment_frames(spark, root)
+    named, profiles, model, scaling, _ = segment_frames(spark, root, matrix)
     named.write.mode("overwrite").parquet(f"{out}/assignments")
     segments.centroid_table(model, spark).write.mode("overwrite").parquet(f"{out}/centroids")
     segments.save_segments(model, scaling, profiles, out)
@@ -59,14 +59,14 @@ def churn_frame(spark: SparkSession, root: str, matrix: DataFrame | None = None,
     return churn.holdout_split(frame)
 
 
-def churn_model(spark: SparkSession, root: str):
-    return churn.fit_churn(churn_frame(spark, root))
+def churn_model(spark: SparkSession, root: str, matrix: DataFrame | None = None):
+    return churn.fit_churn(churn_frame(spark, root, matrix))
 
 
-def churn_scores(spark: SparkSession, root: str) -> DataFrame:
+def churn_scores(spark: SparkSession, root: str, matrix: DataFrame | None = None) -> DataFrame:
     """Score every customer; persist the fitted model and the holdout metrics."""
     out = run_dir(spark, "churn")
-    scored, model = churn_model(spark, root)
+    scored, model = churn_model(spark, root, matrix)
     result = scored.select(
         "customer_id", "churn_probability", churn.risk_band(F.col("churn_probability")).alias("risk_band"), "in_holdout"
     )
@@ -86,15 +86,16 @@ def score_customers(spark: SparkSession, root: str, churn_run: str | None = None
     the runs of the models that made them.
     """
 
-    def entry(job: str, run: str | None, train: Callable[[SparkSession, str], DataFrame]) -> Row:
+    matrix = customer_matrix_frame(spark, root)
+
+    def entry(job: str, run: str | None, train: Callable[[SparkSession, str, DataFrame], DataFrame]) -> Row:
         if run is not None:
             return model_of_run(spark, job, run)
         if newest_model(spark, job) is None:
-            train(spark, root)
+            train(spark, root, matrix)
         return newest_model(spark, job)
 
     risk, segment = entry("churn", churn_run, churn_scores), entry("segments", segment_run, customer_segments)
-    matrix = customer_matrix_frame(spark, root)
     engagement = cust.campaign_engagement(table(spark, root, "campaign_sends")).drop("campaigns")
     scored = churn.score_with(churn.load_churn(spark, risk.path), matrix.join(engagement, "customer_id", "left"))
     out = run_dir(spark, "customer_scores")
