@@ -15,6 +15,7 @@ from basketry.operators.runs import failed_run_alerts
 from basketry.plans import streaming
 from basketry.sources.landed import read_landed
 from basketry.streaming import streams
+from basketry.streaming.sinks import read_current, write_version
 from tests.oracle import _norm
 
 
@@ -100,3 +101,11 @@ def test_foreign_checkpoints_are_refused(spark, odd):
     streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"), files_per_batch=1)
     with pytest.raises(Exception, match="resume it with its own checkpoint"):
         streams.stream_crm(spark, folder, target, tempfile.mkdtemp(prefix="ckpt-"), files_per_batch=1)
+
+
+def test_a_partition_is_written_by_one_task(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "id % 3 AS part")
+    write_version(rows, path, ["part"], 0)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 3
+    assert read_current(spark, path, ["part"]).count() == 400
