@@ -109,3 +109,17 @@ def test_a_partition_is_written_by_one_task(spark, tmp_path):
     write_version(rows, path, ["part"], 0)
     assert len(list(tmp_path.rglob("part-*.parquet"))) == 3
     assert read_current(spark, path, ["part"]).count() == 400
+
+
+def test_current_rows_are_found_without_moving_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for version in (0, 1):
+        write_version(spark.range(10).selectExpr("id + %d AS id" % version, "id %% %d AS part" % (2 - version)), path, ["part"], version)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = read_current(spark, path, ["part"])
+        assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in current.where("part = 0").collect()) == list(range(1, 11))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
