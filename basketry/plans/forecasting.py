@@ -85,8 +85,8 @@ FROM p GROUP BY 1
 """
 
 
-def forecasts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return ops.demand_forecast(ops.weekly_history(lines(spark, root)))
+def forecasts(spark: SparkSession, root: str, ls: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    return ops.demand_forecast(ops.weekly_history(ls if ls is not None else lines(spark, root)))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from basketry.operators.demand import sku_trends
 from basketry.operators.lines import unique_lines, with_amounts
 from basketry.plans.customers import MATRIX_SQL, customer_matrix_frame
 from basketry.plans.forecasting import forecasts
-from basketry.plans.inputs import CUSTOMER_COLUMNS, lines, table
+from basketry.plans.inputs import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, prepared_lines, table
 from basketry.plans.matrices import product_matrix_frame
 from basketry.sources.lake import cut_lineage, kept_table, run_dir
 from basketry.sources.models import model_of_run, newest_model, record_model
@@ -23,6 +23,8 @@ ANOMALY_COLUMNS = [
     "stock_on_hand", "lead_time_days", "reorder_point", "demand_mean", "demand_std", "days_cover",
     "stockout_probability", "unit_cost_gbp", "landed_cost_gbp", "gross_margin_gbp",
 ]
+#: What the inventory features read of the order lines.
+STOCK_COLUMNS = ["stock_code", "invoice_date", "quantity", "unit_price_gbp"]
 CORRELATION_FEATURES = ["units_sold_12m", "revenue_12m", "avg_price", "days_cover", "stockout_probability"]
 DISTRIBUTION_FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "avg_days_between_orders"]
 
@@ -135,8 +137,11 @@ def prediction_drift(spark: SparkSession, root: str, cutoff: str = "2024-01-01")
 # -- inventory --------------------------------------------------------------------
 
 def inventory_feature_frame(spark: SparkSession, root: str, ls: DataFrame | None = None) -> DataFrame:
-    ls = ls if ls is not None else lines(spark, root)
-    return inventory.inventory_features(table(spark, root, "stock_positions"), ls, products.abc_xyz_classes(ls))
+    """Inventory features, materialised once so that the anomaly model does not rebuild them from the order lines."""
+    if ls is None:
+        with prepared_lines(spark, root, *STOCK_COLUMNS) as prepared:
+            return inventory_feature_frame(spark, root, prepared)
+    return cut_lineage(inventory.inventory_features(table(spark, root, "stock_positions"), ls, products.abc_xyz_classes(ls)))
 
 
 def anomaly_frame(spark: SparkSession, root: str, features: DataFrame, forest_path: str | None = None) -> DataFrame:
@@ -154,8 +159,8 @@ def inventory_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
-def score_frames(spark: SparkSession, root: str):
-    features = inventory_feature_frame(spark, root)
+def score_frames(spark: SparkSession, root: str, ls: DataFrame | None = None):
+    features = inventory_feature_frame(spark, root, ls)
     scores = inventory.inventory_scores(features, anomaly_frame(spark, root, features))
     return features, scores
 
@@ -212,13 +217,14 @@ WITH {MATRIX_SQL}
 
 def model_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per model: forecast, segments, churn, inventory and trends."""
-    ls = lines(spark, root)
-    fc, _ = forecasts(spark, root)
-    named, _, _, _, matrix = segment_frames(spark, root)
-    scored, _ = churn.fit_churn(churn_frame(spark, root, matrix))
+    with prepared_lines(spark, root, *PRODUCT_COLUMNS, *CUSTOMER_COLUMNS) as ls:
+        fc, _ = forecasts(spark, root, ls)
+        matrix = customer_matrix_frame(spark, root, ls)
+        _, inv = score_frames(spark, root, ls)
+        trends = cut_lineage(sku_trends(ls))
+    named, _, _, _, _ = segment_frames(spark, root, matrix)
+    scored = cut_lineage(churn.fit_churn(churn_frame(spark, root, matrix))[0])
     holdout = churn.classifier_metrics(scored.filter(F.col("in_holdout")), "churned", "churn_probability").collect()[0]
-    _, inv = score_frames(spark, root)
-    trends = sku_trends(ls)
     per_sku = fc.groupBy("stock_code").agg(
         F.first("validation_mape").alias("validation_mape"), F.first("method_used").alias("method_used")
     )
@@ -260,8 +266,9 @@ def customer_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per SKU: forecast points, validation error, classes, risks and reorder advice in one record."""
-    fc, _ = forecasts(spark, root)
-    features, scores = score_frames(spark, root)
+    with prepared_lines(spark, root, *PRODUCT_COLUMNS) as ls:
+        fc, _ = forecasts(spark, root, ls)
+        features, scores = score_frames(spark, root, ls)
     points = fc.groupBy("stock_code").agg(
         F.sort_array(F.collect_list(F.struct("forecast_week", "forecast_units", "lower_bound", "upper_bound"))).alias("forecast"),
         F.first("validation_mape").alias("validation_mape"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from basketry.operators import quality as ops
-from basketry.plans import quality
+from basketry.plans import inputs, models, quality
 from basketry.plans.inputs import table
 from basketry.sources import landing
 
@@ -32,3 +32,15 @@ def test_checks_read_each_table_once(spark, odd):
     both = quality.lake_checks(spark, odd, ["retail_lines"])
     assert scans(both) == 1 and both.count() == 2
     assert scans(ops.rollup(both)) == 1
+
+
+def test_inventory_features_are_built_once(spark, sf0001):
+    assert scans(models.inventory_feature_frame(spark, sf0001)) == 0
+
+
+def test_model_summaries_prepare_the_order_lines_once(spark, sf0001, monkeypatch):
+    found = []
+    read = inputs.read_lines
+    monkeypatch.setattr(inputs, "read_lines", lambda *args: found.append(args) or read(*args))
+    assert models.model_summaries(spark, sf0001).count() == 5
+    assert len(found) == 1
