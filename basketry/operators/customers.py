@@ -17,6 +17,7 @@ from basketry.functions.frames import attach_scalars, first_per_key
 from basketry.functions.keys import surrogate_key
 from basketry.functions.ordering import with_global_rank
 from basketry.functions.money import SUM
+from basketry.sources.lake import cut_lineage
 
 
 def latest_day(lines: DataFrame) -> DataFrame:
@@ -57,7 +58,11 @@ def rfm(lines: DataFrame, lookback_days: int = 365) -> DataFrame:
 
 
 def rfm_scores(r: DataFrame) -> DataFrame:
-    """Quintile scores: r from recency percentiles, f and m from global ranks."""
+    """Quintile scores: r from recency percentiles, f and m from global ranks.
+
+    Both read ``r``, which is materialised so that it is not built from the order lines twice.
+    """
+    r = cut_lineage(r)
     edges = r.agg(
         F.percentile("recency_days", [0.2, 0.4, 0.6, 0.8]).alias("_edges"),
         F.count(F.lit(1)).alias("_n"),

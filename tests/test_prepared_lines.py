@@ -60,3 +60,8 @@ def test_behaviour_counts_days_channels_and_invoices(spark):
         (0.5, 2, "shop"), (0.0, 0, None), (None, 1, "web")]
     trend = {r.customer_id: (r.recent_invoices, r.prior_invoices) for r in ops.frequency_trend(lines).collect()}
     assert trend == {"a": (3, 0), "b": (2, 0), "c": (1, 0)}
+
+
+def test_scores_do_not_build_the_order_values_again(spark, sf0001):
+    values = ops.rfm(inputs.lines_with_amounts(spark, sf0001))
+    assert "Relation [" not in ops.rfm_scores(values)._jdf.queryExecution().optimizedPlan().toString()
