@@ -282,8 +282,10 @@ def demand_forecast(history: DataFrame, horizon: int = HORIZON, min_weeks: int =
 
     Returns (forecasts, parameters): forecast rows with bands and validation
     error, and one row of fitted coefficients per ridge SKU. The models are fitted
-    once, for both.
+    once, for both. The history is worked out once for the fit, the naive
+    forecasts and the bands, which all read it.
     """
+    history = cut_lineage(history)
     fitted = cut_lineage(fit_ridge(history, horizon, min_weeks))
     params = fitted.select("stock_code", "coefficients", "intercept", "history_weeks")
     ridge_rows = fitted.select("*", F.posexplode("forecast").alias("_step", "value")).select(

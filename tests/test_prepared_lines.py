@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from basketry.operators import customers as ops
-from basketry.plans import customers, drift, inputs, lake, matrices, models, quality
+from basketry.plans import customers, drift, forecasting, inputs, lake, matrices, models, quality
 from basketry.sources.lake import checkpoint_root, folders_in, kept_table
 
 
@@ -65,3 +65,8 @@ def test_behaviour_counts_days_channels_and_invoices(spark):
 def test_scores_do_not_build_the_order_values_again(spark, sf0001):
     values = ops.rfm(inputs.lines_with_amounts(spark, sf0001))
     assert "Relation [" not in ops.rfm_scores(values)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecasts_do_not_build_the_history_again(spark, sf0001):
+    rows, _ = forecasting.forecasts(spark, sf0001)
+    assert "Relation [" not in rows._jdf.queryExecution().optimizedPlan().toString()
