@@ -69,6 +69,8 @@ def churn_scores(spark: SparkSession, root: str, matrix: DataFrame | None = None
     """Score every customer; persist the fitted model and the holdout metrics."""
     out = run_dir(spark, "churn")
     scored, model = churn_model(spark, root, matrix)
+    # The scores and both parts of the metrics read it.
+    scored = cut_lineage(scored)
     result = scored.select(
         "customer_id", "churn_probability", churn.risk_band(F.col("churn_probability")).alias("risk_band"), "in_holdout"
     )

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from basketry.operators import churn
 from basketry.operators import customers as ops
 from basketry.plans import customers, drift, forecasting, inputs, lake, matrices, models, quality
 from basketry.sources.lake import checkpoint_root, folders_in, kept_table
@@ -70,3 +71,11 @@ def test_scores_do_not_build_the_order_values_again(spark, sf0001):
 def test_forecasts_do_not_build_the_history_again(spark, sf0001):
     rows, _ = forecasting.forecasts(spark, sf0001)
     assert "Relation [" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_churn_metrics_do_not_score_again(spark, sf0001, monkeypatch):
+    found = []
+    metrics = churn.classifier_metrics
+    monkeypatch.setattr(churn, "classifier_metrics", lambda scored, *args: found.append(scored) or metrics(scored, *args))
+    assert models.churn_scores(spark, sf0001).count() > 0
+    assert "UDF" not in found[0]._jdf.queryExecution().optimizedPlan().toString()
