@@ -30,6 +30,23 @@ def attach_scalars_left(df: DataFrame, maybe_row: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The most frequent value of each text column per key, the first in order among equals; NULLs don't count.
+
+    Values are counted within the tasks that read them, so neither the rows nor the key's counts are ever sorted as a whole.
+    """
+    counted = df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = (
+        counted.select(key, "_n", F.posexplode(F.array(*columns)).alias("_column", "_value"))
+        .where("_value IS NOT NULL")
+        .groupBy(key, "_column", "_value").agg(F.sum("_n").alias("_n"))
+    )
+    best = F.struct(-F.col("_n"), F.col("_value"))
+    return values.groupBy(key).agg(
+        *[F.min_by("_value", F.when(F.col("_column") == i, best)).alias(c) for i, c in enumerate(columns)]
+    )
+
+
 def first_per_key(df: DataFrame, keys: list[str], newest: str) -> DataFrame:
     """Keep the row with the greatest ``newest`` per key (rows equal there are copies).
 

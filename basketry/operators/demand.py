@@ -12,22 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import month_start, monday_week
-from basketry.functions.frames import attach_scalars
+from basketry.functions.frames import attach_scalars, most_frequent
+from basketry.sources.lake import cut_lineage
 
 
-def weekly_units(lines: DataFrame, positive_only: bool = False) -> DataFrame:
-    """Signed quantity per (stock_code, Monday week) for lines with a SKU."""
+def weekly_units(lines: DataFrame) -> DataFrame:
+    """Signed quantity per (stock_code, Monday week) for lines with a SKU, and the sum of the positive ones (NULL if none)."""
     rows = lines.filter(F.col("stock_code").isNotNull())
-    if positive_only:
-        rows = rows.filter(F.col("quantity") > 0)
     return rows.groupBy("stock_code", monday_week("invoice_date").alias("week_start")).agg(
-        F.sum("quantity").cast("long").alias("weekly_units")
+        F.sum("quantity").cast("long").alias("weekly_units"),
+        F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))).cast("long").alias("units_sold"),
     )
 
 
 def rolling_demand(lines: DataFrame) -> DataFrame:
     """Trailing sums, mean, sample std and CV over each SKU's observed weeks."""
-    weeks = weekly_units(lines)
+    return rolling_weeks(weekly_units(lines))
+
+
+def rolling_weeks(weeks: DataFrame) -> DataFrame:
+    """Rolling demand from the units per SKU and week."""
     w = Window.partitionBy("stock_code").orderBy("week_start")
     last4 = w.rowsBetween(-3, 0)
     last13 = w.rowsBetween(-12, 0)
@@ -117,8 +121,10 @@ def sparse_demand(weeks: DataFrame, all_weeks: DataFrame, zero_threshold: float
 def sku_trends(lines: DataFrame) -> DataFrame:
     """Latest slope, recent-sales z-score and a trend label per SKU."""
     with_sku = lines.filter(F.col("stock_code").isNotNull())
-    rolling = rolling_demand(with_sku)
-    slopes = trend_slope(rolling.select("stock_code", "week_start", "weekly_units"))
+    # The rolling demand, the slopes and the recent sales all read the weeks.
+    weeks = cut_lineage(weekly_units(with_sku))
+    rolling = rolling_weeks(weeks)
+    slopes = trend_slope(weeks)
     latest = (
         rolling.join(slopes, ["stock_code", "week_start"])
         .groupBy("stock_code")
@@ -130,7 +136,7 @@ def sku_trends(lines: DataFrame) -> DataFrame:
         )
         .select("stock_code", "_l.*")
     )
-    positive = weekly_units(with_sku, positive_only=True)
+    positive = weeks.where("units_sold IS NOT NULL").select("stock_code", "week_start", F.col("units_sold").alias("weekly_units"))
     recent = Window.partitionBy("stock_code").orderBy(F.col("week_start").desc())
     stats = (
         positive.withColumn("_rn", F.row_number().over(recent))
@@ -141,7 +147,7 @@ def sku_trends(lines: DataFrame) -> DataFrame:
             F.stddev_samp("weekly_units").alias("_std"),
         )
     )
-    category = with_sku.groupBy("stock_code").agg(F.mode("category", True).alias("category"))
+    category = most_frequent(with_sku, "stock_code", ["category"])
     z = F.when(
         F.col("_std").isNotNull() & (F.col("_std") != 0) & F.col("recent_4w_avg").isNotNull() & F.col("_mean").isNotNull(),
         (F.col("recent_4w_avg") - F.col("_mean")) / F.col("_std"),

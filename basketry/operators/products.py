@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import monday_week
-from basketry.functions.frames import attach_scalars
+from basketry.functions.frames import attach_scalars, most_frequent
 from basketry.functions.money import SUM
 from basketry.functions.ordering import with_global_running_sum, with_previous_in_order
 from basketry.sources.lake import cut_lineage
@@ -73,12 +73,11 @@ def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
         F.countDistinct(F.when(pos, F.to_date("invoice_date"))).alias("n_orders_12m"),
         F.countDistinct(F.when(pos, F.col("customer_id"))).alias("n_customers_12m"),
         F.avg(F.col("is_return").cast("int")).alias("return_rate"),
-        F.mode("category", True).alias("category"),
-        F.mode("brand", True).alias("brand"),
     )
     cost = costs.select(F.col("sku_id").alias("stock_code"), "unit_cost_gbp")
     out = (
-        agg.join(cost, "stock_code", "left")
+        agg.join(most_frequent(window, "stock_code", ["category", "brand"]), "stock_code", "left")
+        .join(cost, "stock_code", "left")
         .join(basket_position(all_window), "stock_code", "left")
         .join(product_seasonality(all_window).drop("month_cv"), "stock_code", "left")
     )
@@ -105,10 +104,10 @@ def product_features(lines: DataFrame, costs: DataFrame) -> DataFrame:
 def price_features(lines: DataFrame, promo_ratio: float = 0.9) -> DataFrame:
     """Price band and promotional activity per SKU over all history."""
     priced = lines.filter(F.col("stock_code").isNotNull() & F.col("unit_price_gbp").isNotNull())
-    # One row per SKU and price: however many lines a SKU has, its prices are few.
-    prices = priced.groupBy("stock_code", "unit_price_gbp").agg(
+    # One row per SKU and price: however many lines a SKU has, its prices are few. They are read twice.
+    prices = cut_lineage(priced.groupBy("stock_code", "unit_price_gbp").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("discount_pct").alias("_discount"), F.count("discount_pct").alias("_discounted")
-    )
+    ))
     stats = prices.groupBy("stock_code").agg(
         (F.sum(F.col("unit_price_gbp") * F.col("_lines")) / F.sum("_lines")).alias("avg_price"),
         F.percentile("unit_price_gbp", 0.5, F.col("_lines")).alias("median_price"),
@@ -166,12 +165,11 @@ def abc_xyz_classes(lines: DataFrame) -> DataFrame:
     """ABC class by cumulative revenue share and XYZ class by weekly variability per SKU."""
     pos = lines.filter(F.col("stock_code").isNotNull() & (F.col("quantity") > 0))
     revenue = F.round(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price_gbp").cast("decimal(18,4)"), 4)
-    per_sku = pos.groupBy("stock_code").agg(
-        F.coalesce(F.sum(revenue), F.lit(0)).cast(SUM).alias("_rev")
-    )
-    weeks = pos.groupBy("stock_code", monday_week("invoice_date").alias("week_start")).agg(
-        F.sum("quantity").alias("_u")
-    )
+    # Revenue, variability and the number of weeks all follow from the weeks, so the lines are read once.
+    weeks = cut_lineage(pos.groupBy("stock_code", monday_week("invoice_date").alias("week_start")).agg(
+        F.sum("quantity").alias("_u"), F.sum(revenue).alias("_r")
+    ))
+    per_sku = weeks.groupBy("stock_code").agg(F.coalesce(F.sum("_r"), F.lit(0)).cast(SUM).alias("_rev"))
     n_weeks = weeks.agg(F.countDistinct("week_start").alias("_w"))
     moments = weeks.groupBy("stock_code").agg(
         F.sum("_u").alias("_sx"), F.sum(F.col("_u") * F.col("_u")).alias("_sxx")

@@ -112,8 +112,8 @@ class Run:
 def _daily_steps(run: Run, root: str) -> dict[str, Future[Step]]:
     spark = run.spark
 
-    def product_features(lines: DataFrame) -> DataFrame:
-        return product_matrix_frame(spark, root, with_amounts(lines))
+    def product_features(lines: DataFrame, features: DataFrame) -> DataFrame:
+        return product_matrix_frame(spark, root, with_amounts(lines), features)
 
     def customer_features(lines: DataFrame) -> DataFrame:
         amounts = with_amounts(lines)
@@ -136,8 +136,8 @@ def _daily_steps(run: Run, root: str) -> dict[str, Future[Step]]:
     lines = run.write("lines", lambda: unique_lines(read_lines(spark, root)))
     run.write("quality_checks", lambda: standard_checks(spark, root))
     customer = run.write("customer_features", customer_features, lines)
-    product = run.write("product_features", product_features, lines)
     features = run.write("inventory_features", inventory_features, lines)
+    product = run.write("product_features", product_features, lines, features)
     run.write("churn_scores", churn_scores, customer)
     run.write("inventory_scores", inventory_scores, features)
     run.write("sku_trends", lambda lines: demand.sku_trends(with_amounts(lines)), lines)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from basketry.functions.frames import most_frequent
+from basketry.operators import demand, products
 from basketry.operators import quality as ops
+from basketry.operators.lines import with_amounts
 from basketry.plans import inputs, models, quality
 from basketry.plans.inputs import table
 from basketry.sources import landing
@@ -44,3 +50,19 @@ def test_model_summaries_prepare_the_order_lines_once(spark, sf0001, monkeypatch
     monkeypatch.setattr(inputs, "read_lines", lambda *args: found.append(args) or read(*args))
     assert models.model_summaries(spark, sf0001).count() == 5
     assert len(found) == 1
+
+
+@pytest.mark.parametrize("build, left", [(products.abc_xyz_classes, 0), (products.price_features, 0), (demand.sku_trends, 1)])
+def test_sku_features_read_their_sums_and_not_the_lines_again(spark, odd, build, left):
+    assert scans(build(with_amounts(table(spark, odd, "retail_lines")))) == left
+
+
+def test_most_frequent_values_are_those_of_the_built_in_mode(spark):
+    rows = spark.createDataFrame([
+        ("a", "x", "p"), ("a", "x", "q"), ("a", "y", "q"), ("a", None, None), ("a", None, None), ("a", None, None),
+        ("b", "z", None), ("b", "y", None), ("c", None, "p"),
+    ], "sku string, category string, brand string")
+    found = {r.sku: (r.category, r.brand) for r in most_frequent(rows, "sku", ["category", "brand"]).collect()}
+    assert found == {"a": ("x", "q"), "b": ("y", None), "c": (None, "p")}
+    modes = rows.groupBy("sku").agg(F.mode("category", True).alias("category"), F.mode("brand", True).alias("brand"))
+    assert found == {r.sku: (r.category, r.brand) for r in modes.collect()}
