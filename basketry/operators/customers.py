@@ -89,12 +89,16 @@ def rfm_scores(r: DataFrame) -> DataFrame:
 def customer_behaviour(lines: DataFrame) -> DataFrame:
     """Basket size, breadth, channel, purchase interval and favourite season per known customer.
 
-    Reads ``lines`` several times, so they should be materialised.
+    Reads ``lines`` twice, so they should be materialised.
     """
     known = lines.filter(F.col("customer_id").isNotNull())
+    # All but the breadth follow from the lines summed per invoice, time and channel.
+    visits = cut_lineage(known.groupBy("customer_id", "invoice_no", "invoice_date", "channel").agg(
+        F.sum("quantity").alias("_units"), F.sum("_net").alias("_net"), F.count(F.lit(1)).alias("_lines")
+    ))
     baskets = (
-        known.groupBy("customer_id", "invoice_no")
-        .agg(F.sum("quantity").alias("_units"))
+        visits.groupBy("customer_id", "invoice_no")
+        .agg(F.sum("_units").alias("_units"))
         .groupBy("customer_id")
         .agg(F.avg("_units").alias("avg_basket_size"))
     )
@@ -104,12 +108,12 @@ def customer_behaviour(lines: DataFrame) -> DataFrame:
     # The most frequent channel, the first by name among equals; NULL only if there is no other.
     usual = F.struct(F.col("channel").isNull(), -F.col("_lines"), F.col("channel"))
     channels = (
-        known.groupBy("customer_id", "channel").agg(F.count(F.lit(1)).alias("_lines"))
+        visits.groupBy("customer_id", "channel").agg(F.sum("_lines").alias("_lines"))
         .groupBy("customer_id").agg(F.min_by("channel", usual).alias("preferred_channel"))
     )
     # Purchases of one day are never a whole day apart: each day needs only its first and last time and their number.
     days = (
-        known.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
+        visits.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
         .groupBy("customer_id", F.to_date("invoice_date").alias("_day"))
         .agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"), F.count(F.lit(1)).alias("_times"))
     )
@@ -119,7 +123,7 @@ def customer_behaviour(lines: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg((F.coalesce(F.sum("_gap"), F.lit(0)) / F.nullif(F.sum("_times") - 1, F.lit(0))).alias("avg_days_between_orders"))
     )
-    seasons = known.groupBy("customer_id", season_of("invoice_date").alias("_season")).agg(
+    seasons = visits.groupBy("customer_id", season_of("invoice_date").alias("_season")).agg(
         F.sum("_net").alias("_rev")
     )
     # At most four rows per customer: a per-customer window is bounded.
@@ -148,7 +152,9 @@ def frequency_trend(lines: DataFrame, recent_days: int = 90) -> DataFrame:
     prior = (F.col("_day") >= F.date_sub("_ref", 2 * recent_days)) & (
         F.col("_day") <= F.date_sub("_ref", recent_days + 1)
     )
-    invoices = tagged.groupBy("customer_id", "invoice_no").agg(F.max(recent).alias("_recent"), F.max(prior).alias("_prior"))
+    # Invoices before both periods count in neither: a customer's old lines become one row.
+    dated = tagged.withColumn("invoice_no", F.when(recent | prior, F.col("invoice_no")))
+    invoices = dated.groupBy("customer_id", "invoice_no").agg(F.max(recent).alias("_recent"), F.max(prior).alias("_prior"))
     numbered = F.col("invoice_no").isNotNull()
     agg = invoices.groupBy("customer_id").agg(
         F.count_if(numbered & F.col("_recent")).alias("recent_invoices"),

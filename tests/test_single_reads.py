@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.functions.frames import most_frequent
-from basketry.operators import demand, products
+from basketry.operators import customers, demand, products
 from basketry.operators import quality as ops
 from basketry.operators.lines import with_amounts
 from basketry.plans import inputs, models, quality
@@ -52,6 +52,10 @@ def test_model_summaries_prepare_the_order_lines_once(spark, sf0001, monkeypatch
     assert len(found) == 1
 
 
+def test_behaviour_reads_the_lines_only_for_the_breadth(spark, odd):
+    assert scans(customers.customer_behaviour(with_amounts(table(spark, odd, "retail_lines")))) == 1
+
+
 @pytest.mark.parametrize("build, left", [(products.abc_xyz_classes, 0), (products.price_features, 0), (demand.sku_trends, 1)])
 def test_sku_features_read_their_sums_and_not_the_lines_again(spark, odd, build, left):
     assert scans(build(with_amounts(table(spark, odd, "retail_lines")))) == left
